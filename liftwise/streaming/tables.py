@@ -162,12 +162,14 @@ def current_delivery_state(spark: SparkSession, deliveries: DataFrame, table_roo
     return apply_folded(deliveries, folded)
 
 
-def daily_visit_rollup(visits: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def daily_visit_rollup(visits: DataFrame, watermark: str = "30 days") -> DataFrame:
     """Per user and visit date: visits, visit hours, open visits and distinct platforms.
 
     Copies of a visit share their visit_id and arrival time, so they are
-    dropped within the arrival-time watermark (bounded state). Visits ending
-    before they start are left out; a visit belongs to the date it started.
+    dropped within the arrival-time watermark, which bounds the dedup state.
+    A feed file may arrive up to `watermark` behind the newest arrival seen
+    without losing rows. Visits ending before they start are left out; a
+    visit belongs to the date it started, however late it arrives.
     """
     deduped = visits.withWatermark("recorded_at", watermark).dropDuplicatesWithinWatermark(["visit_id"])
     ok = deduped.filter(
