@@ -58,10 +58,22 @@ def with_reorder_gaps(history: DataFrame) -> DataFrame:
     Rows are ordered by creation time, then delivery_id, within each unit, so
     repeat exposures of one user never mix; the first row gets NULL and an
     exact copy gives 0.
+
+    Gaps count calendar days, so every row after the first of its day has gap
+    0, and the first row of a day has the distance to the unit's previous
+    delivery day. Both windows are bounded: one orders the rows of a single
+    (unit, day), the other the distinct delivery days of a unit, so a unit
+    with a huge history never sorts it in one task.
     """
-    w = Window.partitionBy(*UNIT_KEY).orderBy("delivery_created_date_time_pt", "delivery_id")
-    prev = F.lag("delivery_created_date_time_pt").over(w)
-    return history.withColumn("days_between_reorder", days_between(prev, "delivery_created_date_time_pt"))
+    day = F.to_date("delivery_created_date_time_pt")
+    h = history.withColumn("_day", day)
+    in_day = Window.partitionBy(*UNIT_KEY, "_day").orderBy("delivery_created_date_time_pt", "delivery_id")
+    h = h.withColumn("_first_in_day", F.row_number().over(in_day) == 1)
+    days = h.select(*UNIT_KEY, "_day").distinct()
+    days = days.withColumn("_prev_day", F.lag("_day").over(Window.partitionBy(*UNIT_KEY).orderBy("_day")))
+    h = h.join(days, [*UNIT_KEY, "_day"], "left")
+    gap = F.when(F.col("_first_in_day"), F.datediff(F.col("_day"), F.col("_prev_day"))).otherwise(F.lit(0))
+    return h.withColumn("days_between_reorder", gap).drop("_day", "_first_in_day", "_prev_day")
 
 
 def _summary(rows: DataFrame, cond, suffix: str) -> list:
