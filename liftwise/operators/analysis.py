@@ -12,6 +12,7 @@ from liftwise.operators.cohort import UNIT_KEY, prior_day_snapshot, prune_to_dat
 from liftwise.operators.deliveries import delivery_history, delivery_summaries, with_reorder_gaps
 from liftwise.operators.snapshots import ACTIVATION_STRINGS, collapse_activation, subscription_flags
 from liftwise.operators.visits import visit_lookback_rows, visit_summaries
+from liftwise.session import ensure_checkpoint_dir
 from liftwise.sources.tables import BASKET_COLUMNS, GROWTH_METRICS
 
 BASE_FEATURE_COLUMNS = (
@@ -155,14 +156,22 @@ def analysis_table(
     report_date: str = "2025-07-27",
     since: str = "2019-01-01",
 ) -> DataFrame:
-    """The full per-exposure analysis table: 81 feature columns plus two outcomes."""
-    cohort = exposures.select("user_id", "variant", "created_at_pt", "wk_ref").distinct()
-    units = cohort.select(*UNIT_KEY).distinct()
-    base = base_features(cohort, growth, activations)
+    """The full per-exposure analysis table: 81 feature columns plus two outcomes.
+
+    The cohort and each feature part are checkpointed (written to the shared
+    checkpoint folder) before the final joins: the parts then start from stored
+    rows instead of re-deriving the cohort from the exposures in every branch,
+    an executor loss costs only the part being built, and the final plan stays
+    a shallow join of four stored tables.
+    """
+    ensure_checkpoint_dir(exposures.sparkSession)
+    cohort = exposures.select("user_id", "variant", "created_at_pt", "wk_ref").distinct().checkpoint()
+    units = cohort.select(*UNIT_KEY).distinct().checkpoint()
+    base = base_features(cohort, growth, activations).checkpoint()
     table = matching_attributes(
         base,
-        shopping_features(units, visits, deliveries, since),
-        basket_features(units, basket),
-        subscription_flags(units, subscriptions),
+        shopping_features(units, visits, deliveries, since).checkpoint(),
+        basket_features(units, basket).checkpoint(),
+        subscription_flags(units, subscriptions).checkpoint(),
     )
     return attach_outcomes(table, growth, report_date)
