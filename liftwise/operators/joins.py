@@ -43,11 +43,13 @@ def join_cohort_facts(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     n_salts: int = 64,
     hot_share: float = 0.01,
+    sample_fraction: float = 0.01,
 ) -> DataFrame:
     """Inner join on `key` plus `residual(cohort_df, facts_df) -> Column`.
 
     The result keeps both sides' columns; the fact side's copy of `key` is
-    dropped. `salt_column` is a fact column used to spread a hot key's rows.
+    dropped. `salt_column` is a fact column used to spread a hot key's rows;
+    `sample_fraction` is the share of fact rows sampled to find hot keys.
     """
     c = cohort
     f = facts.withColumnRenamed(key, "_fact_key")
@@ -56,7 +58,7 @@ def join_cohort_facts(
         cond = (c[key] == f["_fact_key"]) & residual(c, f)
         return c.hint("broadcast").join(f, cond, "inner").drop("_fact_key")
 
-    hot = hot_keys(facts, key, hot_share)
+    hot = hot_keys(facts, key, hot_share, sample_fraction)
     if not hot:
         cond = (c[key] == f["_fact_key"]) & residual(c, f)
         return c.join(f, cond, "inner").drop("_fact_key")

@@ -198,14 +198,22 @@ def run_ipw_study_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     design = prepare.holdout_split(
         prepare.design_matrix(sample, STUDY_FEATURES, KEY, TREATMENT, [OUTCOME]), KEY
     ).checkpoint()
-    fit = fit_study_propensity(design)
+
+    def matching_units():
+        bal = matching.balanced_scores(design, KEY, TREATMENT)
+        return design.select(KEY, TREATMENT, OUTCOME).join(bal.select(KEY, "balanced_score"), KEY).checkpoint()
+
+    # The main fit, the bootstrap refits and the matching scores only share the design table,
+    # so their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fit_job = pool.submit(fit_study_propensity, design)
+        boot_job = pool.submit(bootstrap_replicates, design, n_replicates)
+        units_job = pool.submit(matching_units)
+        fit, boot, units = fit_job.result(), boot_job.result(), units_job.result()
     scored = effects.att_weights(propensity.score_propensity(fit.model, design), TREATMENT,
                                  "predicted_propensity").checkpoint()
     att = _ipw_with_naive(scored)
     pooled = effects.pooled_weighted_mean(scored, [OUTCOME], "att_weight")
-    boot = bootstrap_replicates(design, n_replicates)
-    bal = matching.balanced_scores(design, KEY, TREATMENT)
-    units = design.select(KEY, TREATMENT, OUTCOME).join(bal.select(KEY, "balanced_score"), KEY).checkpoint()
     pairs = matching.caliper_match(units, "balanced_score", KEY, TREATMENT)
     matched = matching.matched_cohort(units, pairs, KEY, TREATMENT, "balanced_score", [OUTCOME])
     root = out_dir or os.path.join(default_output_root(spark), "results")

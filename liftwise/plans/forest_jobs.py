@@ -8,6 +8,7 @@ Units need a known outcome and a 0/1 treatment.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +62,11 @@ def _tuned_regression(units: DataFrame, label: str, key: str, name: str) -> tupl
 
 def fit_nuisance(units: DataFrame, key: str = KEY) -> Nuisance:
     """Tuned out-of-bag treatment and outcome forests (the outcome forest ignores treatment)."""
-    fw, tw = _tuned_regression(units, TREATMENT, key, "propensity")
-    fy, ty = _tuned_regression(units, OUTCOME, key, "outcome")
+    # The two forests do not depend on each other, so they are tuned and fitted concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        w_job = pool.submit(_tuned_regression, units, TREATMENT, key, "propensity")
+        y_job = pool.submit(_tuned_regression, units, OUTCOME, key, "outcome")
+        (fw, tw), (fy, ty) = w_job.result(), y_job.result()
     w_hat = forest.predict_oob(fw, units, key, out="w_hat")
     y_hat = forest.predict_oob(fy, units, key, out="y_hat")
     scored = units.join(w_hat, key).join(y_hat, key).withColumn(
