@@ -5,6 +5,8 @@ check knows the answer: the salted join against the plain join, forests
 against a known effect, early stopping against its own loss history.
 """
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,16 @@ def test_staged_analysis_table_equals_one_plan(spark, odd):
     assert staged.exceptAll(one_plan).count() == 0
     assert one_plan.exceptAll(staged).count() == 0
 
+
+
+def test_tuning_records_follow_candidate_order_when_scored_concurrently():
+    def score(s):
+        # Later candidates finish first, so completion order differs from candidate order.
+        time.sleep(0.05 * (10 - s.min_leaf % 10))
+        return {5: 2.0, 10: 1.0, 20: 1.0, 3: 4.0}[s.min_leaf]
+
+    chosen, records = forest.tune_forest(score)
+    assert [r["min_leaf"] for r in records] == [c["min_leaf"] for c in forest.TUNING_CANDIDATES]
+    assert [r["oob_error"] for r in records] == [2.0, 1.0, 1.0, 4.0]
+    assert [r["is_chosen"] for r in records] == [False, True, False, False]
+    assert chosen.min_leaf == 10 and chosen.trees_per_half == forest.DEFAULT_FOREST.trees_per_half
