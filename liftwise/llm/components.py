@@ -16,8 +16,13 @@ def components(links: DataFrame) -> DataFrame:
     number grows with the logarithm of the longest chain.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).filter("high > low").distinct(), "links")
-    state = None
-    while True:
+    def unfinished() -> bool:
+        ends = edges.select(F.col("high").alias("node"), F.lit(2).alias("n")).unionByName(
+            edges.select(F.col("low").alias("node"), F.lit(0).alias("n")).distinct())
+        # A node may be the high end of one link, or the low end of any number.
+        return not ends.groupBy("node").agg(F.sum("n").alias("n"), F.min("n").alias("low")).filter("n > 2 or n = 2 and low = 0").isEmpty()
+
+    while unfinished():
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
             edges.select(F.col("low").alias("node"), F.col("high").alias("near")))
         lowest = both.groupBy("node").agg(F.min("near").alias("least"))
@@ -27,7 +32,4 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "high").select(F.explode(F.array(
             F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("edge"))
         edges = stored(small.select("edge.*").filter("high > low").distinct(), "links")
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
-        if now == state:
-            return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
-        state = now
+    return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id"))

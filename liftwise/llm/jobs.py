@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.llm.exact_copies import exact_copies
+from liftwise.llm.hidden_markov import score_texts
+from liftwise.llm.licenses import find_licenses, license_templates
+from liftwise.llm.line_chunks import drop_repeated_chunks
 from liftwise.llm.near_copies import near_copies
 from liftwise.llm.packing import pack, token_pieces
+from liftwise.llm.piece_sampling import sample_pieces
 from liftwise.llm.quality import quality_report
+from liftwise.llm.token_counts import token_counts
 from liftwise.llm.token_files import read_token_files, write_token_files
 from liftwise.llm.tokens import tokenizer_definition
 from liftwise.session import scratch_dir
@@ -50,3 +55,30 @@ def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics and whether the quality rules keep it."""
     return quality_report(read_table(spark, data_dir, "documents"))
+
+
+def run_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the line chunks that an earlier document or place has."""
+    return drop_repeated_chunks(read_table(spark, data_dir, "documents"))
+
+
+def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it exceeds 1024 tokens."""
+    return token_counts(read_table(spark, data_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"), limit=1024)
+
+
+def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model of the four fifths that a checksum of the id selects."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document."""
+    return find_licenses(read_table(spark, data_dir, "documents"), license_templates(spark))
+
+
+def run_piece_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four segmentations of each conversation turn, as varied input for fine-tuning."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return sample_pieces(read_table(spark, data_dir, "conversations"), file.read(), ["conv_id", "turn"], k=4)

@@ -32,7 +32,7 @@ def line_chunks(text: str | None, mean_lines: int = 3) -> list[str]:
             held = []
         held.append(line)
         own = xxhash.xxh3_64_intdigest(line.strip())
-        if alone or (last * 31 + own) % 2**64 % (mean_lines * 7919) < 7919:
+        if alone or (last * 31 + own) // 128 % mean_lines == 0:
             chunks.append("".join(held))
             held = []
         last = own

@@ -160,9 +160,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     alike = rows.filter("n_shingles > 0 and id is not null").groupBy("print").agg(
         F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"))
     pairs = F.flatten(F.transform("left", lambda a, i: F.transform("right", lambda b, j: F.xxhash64(a, b, i * BANDS + j))))
-    keys = alike.select("id", F.explode(pairs).alias("key"))
+    # Dealt out by key once, for both the pivots and their members.
+    keys = alike.select("id", F.explode(pairs).alias("key")).repartition("key")
     pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("other")).filter("pivot < other").select("key", "pivot")
-    members = stored(keys.join(pivots, "key").select("pivot", "id").distinct(), "members")
+    # Copies share some 36 keys; who shares just one with a pivot met it by accident.
+    shared = keys.join(pivots, "key").groupBy("pivot", "id").count()
+    members = stored(shared.filter("count > 1").select("pivot", "id"), "members")
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))

@@ -51,8 +51,6 @@ class TokenIds:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        if len(self._known) + len(pieces) > self._keep:
-            self._known.clear()
         groups = [pieces[i : i + 500] for i in range(0, len(pieces), 500)]
         joined = [self._separator.join(group) for group in groups]
         for group, found in zip(groups, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
@@ -77,9 +75,9 @@ class TokenIds:
                 out.append(b"".join(map(self._known.__getitem__, pieces)))
             except KeyError:
                 new = set(pieces)
+                if len(self._known) + len(new) > self._keep:
+                    self._known.clear()
                 self._learn([piece for piece in new if piece not in self._known])
-                if len(self._known) < len(new):  # the store was emptied in between
-                    self._learn([piece for piece in new if piece not in self._known])
                 out.append(b"".join(map(self._known.__getitem__, pieces)))
         return out
 
