@@ -21,7 +21,7 @@ LONG_LINE_WORDS = 50
 
 
 def line_chunks(text: str | None, mean_lines: int = 3) -> list[str]:
-    """The text's chunks, which joined give the text. A chunk ends after about every `mean_lines`-th line."""
+    """The text's chunks, which joined give the text. From its second line on, a chunk ends after about every `mean_lines`-th."""
     chunks, held, last = [], [], 0
     lines = [line + "\n" for line in (text or "").split("\n")]
     lines[-1] = lines[-1][:-1]
@@ -32,7 +32,7 @@ def line_chunks(text: str | None, mean_lines: int = 3) -> list[str]:
             held = []
         held.append(line)
         own = xxhash.xxh3_64_intdigest(line.strip())
-        if alone or (last * 31 + own) // 128 % mean_lines == 0:
+        if alone or len(held) > 1 and (last * 31 + own) // 128 % mean_lines == 0:
             chunks.append("".join(held))
             held = []
         last = own
