@@ -54,7 +54,8 @@ def metric_too_large(json_col: Column | str, key: str = "overall", limit: float
     text = _metric_text(json_col, key)
     dbl = text.try_cast("double")
     dec = F.round(text.try_cast("decimal(38,18)"), scale)
-    return F.coalesce((F.abs(dbl) >= F.lit(limit)) | (F.abs(dec) >= F.lit(limit)), F.lit(False))
+    # NaN compares as larger than any number, but isn't one.
+    return F.coalesce(~F.isnan(dbl) & (F.abs(dbl) >= F.lit(limit)) | (F.abs(dec) >= F.lit(limit)), F.lit(False))
 
 
 def extract_metric(json_col: Column | str, key: str = "overall", precision: int = 10, scale: int = 2) -> Column:

@@ -124,12 +124,14 @@ def matching_attributes(
 def outcome_snapshot(growth: DataFrame, report_date: str | _dt.date) -> DataFrame:
     """Per user, the report-date snapshot's 28-day spend and monthly-active flag.
 
-    Spend is the JSON value as a double, 0 when absent; the flag stays NULL
-    when absent. Distinct snapshot rows only.
+    Spend is the JSON value as a double, 0 when there is no finite number; the
+    flag stays NULL when absent. A user with several distinct snapshots has one
+    row for each.
     """
     day = _dt.date.fromisoformat(str(report_date))
-    snap = growth.filter(F.col("full_date_pt") == F.lit(day)).select("user_id", "is_mao", "gtv_l28").distinct()
-    value = F.get_json_object("gtv_l28", "$.overall").try_cast("double")
+    snap = growth.filter(F.col("full_date_pt") == F.lit(day)).distinct()
+    number = F.get_json_object("gtv_l28", "$.overall").try_cast("double")
+    value = F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
     return snap.select(
         "user_id",
         F.col("is_mao").alias("reporting_is_mao"),

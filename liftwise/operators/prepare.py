@@ -96,17 +96,12 @@ def label_arms(df: DataFrame, treatment: str = "variant") -> DataFrame:
     )
 
 
-def category_levels(df: DataFrame, column: str, max_levels: int = 1000) -> list[str]:
-    """Distinct non-NULL values in code-point order; fails if there are more than `max_levels`.
-
-    The bound keeps the collected level list (and the encoded width) small.
-    """
-    levels = (
-        df.select(column).filter(F.col(column).isNotNull()).distinct().limit(max_levels + 1).collect()
-    )
-    if len(levels) > max_levels:
+def category_levels(df: DataFrame, column: str, max_levels: int | None = None) -> list[str]:
+    """Distinct non-NULL values in code-point order; with `max_levels`, fails if there are more."""
+    levels = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    values = [r[0] for r in (levels if max_levels is None else levels.limit(max_levels + 1)).collect()]
+    if max_levels is not None and len(values) > max_levels:
         raise ValueError(f"{column} has more than {max_levels} levels")
-    values = [r[0] for r in levels]
     return sorted(values, key=lambda s: [ord(ch) for ch in s])
 
 

@@ -144,6 +144,13 @@ def run_basket_features(spark: SparkSession, data_dir: str, out_dir: str | None
     return _stage(spark, df, "basket", out_dir)
 
 
+def run_attach_outcomes(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
+    """Each distinct exposure with the user's spend and activity on the report date."""
+    exposures = read_table(spark, data_dir, "exposures").distinct()
+    joined = analysis.attach_outcomes(exposures, read_table(spark, data_dir, "growth_daily"), report_date)
+    return joined.select(*exposures.columns, "reporting_is_mao", "reporting_gtv_l28")
+
+
 def run_analysis_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        report_date: str = REPORT_DATE) -> DataFrame:
     """The 83-column analysis table built from the seven raw tables, stored as a stage table."""

@@ -39,13 +39,13 @@ def first_look_units(spark: SparkSession, data_dir: str, report_date: str = REPO
     """Validated units with their delivery measures (0 when absent) and the report-date outcome.
 
     A user with several distinct report-date snapshots gets the mean of their
-    spend values, so each unit keeps one row.
+    distinct spend values, so each unit keeps one row.
     """
     units, _ = cohort.validate_exposures(read_table(spark, data_dir, "exposures"))
     units = units.select(*cohort.COHORT_COLUMNS)
     feats = deliveries.delivery_features(units, read_table(spark, data_dir, "deliveries"))
     out = analysis.outcome_snapshot(read_table(spark, data_dir, "growth_daily"), report_date)
-    out = out.groupBy("user_id").agg(F.avg(OUTCOME).alias(OUTCOME))
+    out = out.select("user_id", OUTCOME).distinct().groupBy("user_id").agg(F.avg(OUTCOME).alias(OUTCOME))
     joined = units.join(feats, cohort.UNIT_KEY, "left").join(out, "user_id", "left")
     return joined.select(
         unit_key_column().alias("unit"), "variant",

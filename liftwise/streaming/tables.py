@@ -162,27 +162,24 @@ def current_delivery_state(spark: SparkSession, deliveries: DataFrame, table_roo
     return apply_folded(deliveries, folded)
 
 
-def daily_visit_rollup(visits: DataFrame, watermark: str = "30 days") -> DataFrame:
-    """Per user and visit date: visits, visit hours, open visits and distinct platforms.
-
-    Copies of a visit share their visit_id and arrival time, so they are
-    dropped within the arrival-time watermark, which bounds the dedup state.
-    A feed file may arrive up to `watermark` behind the newest arrival seen
-    without losing rows. Visits ending before they start are left out; a
-    visit belongs to the date it started, however late it arrives.
+def daily_visit_rollup(visits: DataFrame) -> DataFrame:
+    """Per user and visit date, the distinct visits that started on it.
+
+    Copies of a visit share its start, so they meet in one group, which keeps a
+    set; a copy or a late visit counts right however late it arrives. State is
+    bounded by each user's visits on a day. Visits ending before they start are
+    left out.
     """
-    deduped = visits.withWatermark("recorded_at", watermark).dropDuplicatesWithinWatermark(["visit_id"])
-    ok = deduped.filter(
+    ok = visits.filter(
         F.col("visit_end_date_time_pt").isNull()
         | (F.col("visit_end_date_time_pt") >= F.col("visit_start_date_time_pt"))
     )
-    hours = hours_between("visit_start_date_time_pt", "visit_end_date_time_pt")
-    return ok.groupBy("user_id", F.to_date("visit_start_date_time_pt").alias("visit_date")).agg(
-        F.count(F.lit(1)).alias("n_visits"),
-        F.coalesce(F.sum(hours), F.lit(0)).cast("bigint").alias("visit_hours"),
-        F.count(F.when(F.col("visit_end_date_time_pt").isNull(), 1)).alias("n_open"),
-        F.collect_set("platform").alias("_platforms"),
+    visit = F.struct(
+        "visit_id", hours_between("visit_start_date_time_pt", "visit_end_date_time_pt").cast("bigint").alias("hours"),
+        F.col("visit_end_date_time_pt").isNull().alias("open"), "platform",
     )
+    return ok.groupBy("user_id", F.to_date("visit_start_date_time_pt").alias("visit_date")).agg(
+        F.collect_set(visit).alias("_visits"))
 
 
 def start_visit_rollup_stream(spark: SparkSession, visits_path: str, table_root: str, checkpoint: str,
@@ -203,7 +200,10 @@ def start_visit_rollup_stream(spark: SparkSession, visits_path: str, table_root:
 
 def current_visit_rollup(spark: SparkSession, table_root: str) -> DataFrame:
     rows = latest_rows(spark, table_root, ["user_id", "visit_date"])
+    hours = F.aggregate("_visits", F.lit(0).cast("bigint"), lambda total, v: total + F.coalesce(v["hours"], F.lit(0).cast("bigint")))
+    platforms = F.array_distinct(F.filter(F.transform("_visits", lambda v: v["platform"]), lambda p: p.isNotNull()))
     return rows.select(
-        "user_id", "visit_date", "n_visits", "visit_hours", "n_open",
-        F.size("_platforms").cast("bigint").alias("n_platforms"),
+        "user_id", "visit_date", F.size("_visits").cast("bigint").alias("n_visits"), hours.alias("visit_hours"),
+        F.size(F.filter("_visits", lambda v: v["open"])).cast("bigint").alias("n_open"),
+        F.size(platforms).cast("bigint").alias("n_platforms"),
     )

@@ -1,5 +1,6 @@
 """Streaming tables survive stops and restarts and equal their batch definitions."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -68,3 +69,18 @@ def test_visit_rollup_stream_matches_reference(spark, sf0001):
     got = spark_result(st.current_visit_rollup(spark, table))
     want = duckdb_result(sf0001, reference_sql("visit_daily_rollup_stream"))
     assert_same_rows(got, want)
+
+
+def test_late_visits_and_copies_count_once_after_a_restart(spark, sf0001):
+    """One visit, made up for the test, arrives two months behind; its copy comes after a restart."""
+    visits = read_table(spark, sf0001, "visits")
+    schema = visits.schema
+    row = lambda visit, day, arrived: (visit, 1, "web", dt.datetime(2025, day, 3, 10), dt.datetime(2025, day, 3, 11), arrived)
+    work = tempfile.mkdtemp(prefix="liftwise-stream-")
+    table, ckpt, feed = (os.path.join(work, x) for x in ("table", "ckpt", "feed"))
+    late = dt.datetime(2025, 7, 20, tzinfo=dt.timezone.utc)
+    for i, rows in enumerate([[row(1, 5, late)], [row(2, 5, late - dt.timedelta(days=60))], [row(1, 5, late), row(3, 6, late)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(feed, f"part-{i}"))
+        st.start_visit_rollup_stream(spark, os.path.join(feed, "*"), table, ckpt).awaitTermination()
+    found = {r["visit_date"].month: (r["n_visits"], r["visit_hours"]) for r in st.current_visit_rollup(spark, table).collect()}
+    assert found == {5: (2, 2), 6: (1, 1)}
