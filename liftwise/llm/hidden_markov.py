@@ -6,20 +6,21 @@ size, whatever the vocabulary. Each training round sums expected transitions and
 emissions per partition and then over partitions; scaled forward recursion gives
 a text's likelihood.
 
-Word counts stay distributed: documents are dealt into buckets, and each bucket
-is sent the counts of just its own words.
+Texts are read once, into blocks of documents: each block has a list of its
+distinct words, and its texts are numbers of words in that list. Word counts stay
+distributed; a block is sent the counts of just its own words.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from liftwise.llm.stages import stored
 CLASSES, STATES, ROUNDS = 1 << 14, 8, 8
 USUAL_TOKENS = 1000  # each state's emissions are smoothed by so many tokens of the usual distribution
 TRAINED_TOGETHER = 512  # training reads longer texts in pieces of so many tokens
+BLOCK_TOKENS = 400_000
 END = b""  # follows the last word of each text; no word is empty
 
 
@@ -40,38 +42,22 @@ def word_class(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) % CLASSES
 
 
-class _Classes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = word_class(word)
-        return value
-
-
 @dataclass
 class HiddenMarkov:
-    """Probabilities: of the first state, from state to state, and of each class (rows) in each state."""
+    """Probabilities: of the first state, from state to state, and in each state (rows) of each class."""
 
     first: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
 
-    def _steps(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
-        """Step by step, the classes of all texts that are that long; texts come longest first."""
-        data = np.concatenate(texts)
-        lengths = np.array([len(t) for t in texts])
-        starts = np.cumsum(lengths) - lengths
-        for step, n in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()):
-            yield data[starts[:n] + step]
-
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural logarithms of the probabilities of whole texts (arrays of classes, none empty)."""
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
         total, state = np.zeros(len(texts)), None
-        for seen in self._steps([texts[i] for i in order]):
-            state = (self.first if state is None else state[: len(seen)] @ self.moves) * self.emits[seen]
-            scale = state.sum(axis=1)
-            state /= scale[:, None]
+        for seen in _steps([texts[i] for i in order]):
+            state = (self.first[:, None] if state is None else self.moves.T @ state[:, : len(seen)]) * self.emits[:, seen]
+            scale = state.sum(axis=0)
+            state /= scale
             total[: len(seen)] += np.log(scale)
         out = np.empty(len(texts))
         out[order] = total
@@ -79,143 +65,172 @@ class HiddenMarkov:
 
     def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch's expected first states, moves and emissions over `texts`."""
-        steps = list(self._steps(sorted(texts, key=len, reverse=True)))
-        forward, scales = [], []
-        for seen in steps:
-            state = (self.first if not forward else forward[-1][: len(seen)] @ self.moves) * self.emits[seen]
-            scales.append(state.sum(axis=1, keepdims=True))
-            forward.append(state / scales[-1])
-        moves, shares, ahead = np.zeros_like(self.moves), [], None
-        for t in range(len(steps) - 1, -1, -1):
-            share = forward[t].copy()
-            if ahead is not None:
-                n = len(ahead)
-                moves += forward[t][:n].T @ ahead
-                share[:n] *= ahead @ self.moves.T
-            shares.append(share)
-            backward = share / forward[t]
-            ahead = backward * self.emits[steps[t]] / scales[t]
-        shares.reverse()
-        every, weights = np.concatenate(steps), np.concatenate(shares)
-        emits = np.stack([np.bincount(every, weights[:, k], CLASSES) for k in range(len(self.first))], axis=1)
-        return shares[0].sum(axis=0), moves * self.moves, emits
+        steps = list(_steps(sorted(texts, key=len, reverse=True)))
+        every, ends = np.concatenate(steps), np.cumsum([len(seen) for seen in steps]).tolist()
+        own = [slice(end - len(seen), end) for seen, end in zip(steps, ends, strict=True)]
+        emitted = self.emits[:, every]
+        forward = emitted * self.first[:, None]
+        for t, now in enumerate(own):
+            if t:
+                before = own[t - 1].start
+                forward[:, now] = emitted[:, now] * (self.moves.T @ forward[:, before : before + len(steps[t])])
+            scale = forward[:, now].sum(axis=0)
+            forward[:, now] /= scale
+            emitted[:, now] /= scale
+        moves, backward = np.zeros_like(self.moves), np.ones((len(self.first), len(steps[-1])), forward.dtype)
+        for t in range(len(own) - 1, -1, -1):
+            forward[:, own[t]] *= backward
+            if t:
+                ahead = emitted[:, own[t]] * backward
+                backward = np.ones((len(self.first), len(steps[t - 1])), forward.dtype)
+                np.matmul(self.moves, ahead, out=backward[:, : len(steps[t])])
+                before = own[t - 1].start
+                moves += forward[:, before : before + len(steps[t])] @ ahead.T
+        return forward[:, own[0]].sum(axis=1), moves * self.moves, np.stack([np.bincount(every, row, CLASSES) for row in forward])
+
+
+def _steps(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Step by step, the classes of all texts that are that long; texts come longest first."""
+    data = np.concatenate(texts)
+    lengths = np.array([len(t) for t in texts])
+    starts = np.cumsum(lengths) - lengths
+    for step, n in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()):
+        yield data[starts[:n] + step]
 
 
 def _started(usual: np.ndarray) -> HiddenMarkov:
     """States that stay for a while and differ at random from `usual`, the probabilities of the classes."""
-    draw = np.random.default_rng(1)
-    emits = usual[:, None] * draw.exponential(1, (CLASSES, STATES))
+    emits = usual * np.random.default_rng(1).exponential(1, (STATES, CLASSES))
     moves = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
-    return HiddenMarkov(np.full(STATES, 1 / STATES), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+    return HiddenMarkov(np.full(STATES, 1 / STATES), moves, emits / emits.sum(axis=1, keepdims=True))
 
 
-def _train_round(training: DataFrame, model: HiddenMarkov, usual: np.ndarray) -> HiddenMarkov:
-    """`training` has texts. Rows of sums: emissions by class, then moves by state, then first states."""
+class _Numbers(dict):
+    """Numbers words in the order in which they are met."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, sums = _Classes(), np.zeros((CLASSES + STATES + 1, STATES))
-        pieces: list[np.ndarray] = []
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+BLOCKS = ("block long, ids array<long>, held_out array<boolean>, lengths array<int>, numbers binary, "
+          "words array<binary>, classes binary, counts array<long>")
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Rows (`id`, `held_out`, `text`) in blocks of whole texts, of about `BLOCK_TOKENS` each.
+
+    A text is `lengths` of the `numbers` of words in the block's list `words`,
+    which has each word's class and count in texts that aren't held out.
+    """
 
-        def add() -> None:
-            first, moves, emits = model.expected_counts(pieces)
-            sums[:] += np.concatenate([emits, moves, first[None]])
-            pieces.clear()
+    def block(number: int, ids: list, held_out: list, texts: list[np.ndarray], words: _Numbers) -> pa.RecordBatch:
+        training = [t for t, held in zip(texts, held_out, strict=True) if not held]
+        counts = np.bincount(np.concatenate(training), minlength=len(words)) if training else np.zeros(len(words), np.int64)
+        values = (number, ids, held_out, [len(t) for t in texts], np.concatenate(texts).tobytes(), list(words),
+                  np.array([word_class(w) for w in words], "<u2").tobytes(), counts)
+        types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
+                 pa.list_(pa.binary()), pa.binary(), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)],
+                                          [field.split()[0] for field in BLOCKS.split(", ")])
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, held_out, texts, words, size = TaskContext.get().partitionId() << 32, [], [], [], _Numbers(), 0
+        for batch in batches:
+            for doc_id, held, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = tokens(text)
+                ids.append(doc_id)
+                held_out.append(held)
+                texts.append(np.fromiter(map(words.__getitem__, own), "<u4", len(own)))
+                size += len(own)
+                if size >= BLOCK_TOKENS:
+                    yield block(number, ids, held_out, texts, words)
+                    number, ids, held_out, texts, words, size = number + 1, [], [], [], _Numbers(), 0
+        if texts:
+            yield block(number, ids, held_out, texts, words)
+
+    return rows.mapInArrow(encode, BLOCKS)
+
+
+def _texts(numbers: bytes, lengths: list[int]) -> list[np.ndarray]:
+    return np.split(np.frombuffer(numbers, "<u4"), np.cumsum(lengths)[:-1])
+
+
+def _train_round(blocks: DataFrame, model: HiddenMarkov, usual: np.ndarray) -> HiddenMarkov:
+    """Learns from all texts that aren't held out. Rows of sums: emissions by class, then moves by state, then first states."""
 
-        size = 0
+    # Half the memory, and exact enough for expectations.
+    fast = HiddenMarkov(*(x.astype(np.float32) for x in (model.first, model.moves, model.emits)))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((CLASSES + 1 + STATES, STATES))
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen = np.array([classes[w] for w in tokens(text)])
-                pieces += [seen[i : i + TRAINED_TOGETHER] for i in range(0, len(seen), TRAINED_TOGETHER)]
-                size += len(seen)
-                if size > 400_000:
-                    add()
-                    size = 0
-        if pieces:
-            add()
+            for held_out, lengths, numbers, classes in zip(*batch.columns, strict=True):
+                class_of = np.frombuffer(classes.as_py(), "<u2")
+                texts = [class_of[t] for t, held in zip(_texts(numbers.as_py(), lengths.as_py()), held_out.as_py(), strict=True) if not held]
+                pieces = [t[i : i + TRAINED_TOGETHER] for t in texts for i in range(0, len(t), TRAINED_TOGETHER)]
+                if pieces:
+                    first, moves, emits = fast.expected_counts(pieces)
+                    sums += np.concatenate([emits.T, moves, first[None]])
         used = np.flatnonzero(sums.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(sums[used]), pa.list_(pa.float64()))], ["row", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in sums[used].T)], ["row", *states])
 
-    rows = training.mapInArrow(count, "row long, sums array<double>").groupBy("row").agg(
-        F.array(*[F.sum(F.col("sums")[k]) for k in range(STATES)]).alias("sums")).collect()
-    sums = np.zeros((CLASSES + STATES + 1, STATES))
-    for row, values in rows:
+    states = [f"state_{k}" for k in range(STATES)]
+    rows = blocks.select("held_out", "lengths", "numbers", "classes").mapInArrow(
+        count, "row long, " + ", ".join(f"{k} double" for k in states)).groupBy("row").agg(*[F.sum(k) for k in states]).collect()
+    sums = np.zeros((CLASSES + 1 + STATES, STATES))
+    for row, *values in rows:
         sums[row] = values
-    emits, moves, first = sums[:CLASSES] + USUAL_TOKENS * usual[:, None], sums[CLASSES:-1] + 0.01, sums[-1] + 0.01
-    return HiddenMarkov(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+    emits, moves, first = sums[:CLASSES].T + USUAL_TOKENS * usual, sums[CLASSES:-1] + 0.01, sums[-1] + 0.01
+    return HiddenMarkov(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=1, keepdims=True))
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
-                bucket_documents: int = 2000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Train on the rows that aren't `held_out`, and score every whole text.
 
     Columns: the id, `held_out`, `n_tokens` (words and the end), `n_known` (seen
     in training), `train_tokens`, `base_score` (of smoothed word frequencies) and
     `score`, both as log10 probabilities. A missing text has only the end.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
-    buckets = 1 + rows.count() // bucket_documents
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", "text"), F.lit(buckets)))
-
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def told() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64()),
-                                               pa.array([word_class(w) for w in counts], pa.int32())], ["word", "n", "class"])
+    blocks = stored(_blocks(docs.select(F.col(id_column).cast("long"), F.coalesce(held_out, F.lit(False)), F.col(text_column))), "blocks")
+    counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("word")).filter("word.counts > 0")
+    words = stored(counted.groupBy(F.col("word.words").alias("word")).agg(F.sum("word.counts").alias("n")), "words")
 
+    def classed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, CLASSES), np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(tokens(text))
-                if len(counts) > 300_000:
-                    yield told()
-                    counts.clear()
-        yield told()
-
-    training = rows.filter("not held_out").select("text")
-    words = stored(training.mapInArrow(count_words, "word binary, n long, class int").groupBy("word", "class").agg(F.sum("n").alias("n")), "words")
+            of = np.array([word_class(w) for w in batch.column(0).to_pylist()], np.int64)
+            np.add.at(sums[0], of, batch.column(1).to_numpy())
+            sums[1] += np.bincount(of, minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), *map(pa.array, sums)], ["class", "n", "words"])
+
     class_sums = np.zeros((2, CLASSES))
-    for number, n, distinct in words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+    for number, n, distinct in words.mapInArrow(classed, "class long, n long, words long").groupBy("class").agg(F.sum("n"), F.sum("words")).collect():
         class_sums[:, number] = n, distinct
     usual = class_sums[0] + 0.5 * (class_sums[1] + 1)
     usual /= usual.sum()
     model = _started(usual)
     for _ in range(ROUNDS):
-        model = _train_round(training, model, usual)
+        model = _train_round(blocks, model, usual)
     train_tokens, vocabulary = int(class_sums[0].sum()), int(class_sums[1].sum())
 
-    def own_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted: dict[int, set] = {}
-        for batch in batches:
-            for bucket, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                wanted.setdefault(bucket, set()).update(tokens(text))
-            if sum(map(len, wanted.values())) > 300_000:
-                for bucket, own in wanted.items():
-                    yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(own), pa.int64()), pa.array(list(own), pa.binary())], ["bucket", "word"])
-                wanted = {}
-        for bucket, own in wanted.items():
-            yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(own), pa.int64()), pa.array(list(own), pa.binary())], ["bucket", "word"])
-
-    dealt = stored(rows.repartition("bucket"), "buckets")
-    asked = dealt.select("bucket", "text").mapInArrow(own_words, "bucket long, word binary").distinct()
-    answers = asked.join(words.select("word", "n"), "word")
-
-    def score(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        known = dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist(), strict=True))
-        classes, texts, out = _Classes(), [], []
-        for text in documents["text"].to_pylist():
-            own = tokens(text)
-            seen = np.array([known.get(w, 0) for w in own])
-            of = np.array([classes[w] for w in own])
-            texts.append(of)
-            within = np.log10((seen + 0.5) / (class_sums[0, of] + 0.5 * (class_sums[1, of] + 1))).sum()
-            base = np.log10((seen + 0.5) / (train_tokens + 0.5 * (vocabulary + 1))).sum()
-            out.append((len(own), int((seen > 0).sum()), train_tokens, float(base), float(within)))
-        n, n_known, total, base, within = zip(*out)
-        scores = model.log_likelihoods(texts) / math.log(10) + np.array(within)
-        return pa.table({"id": documents["id"], "held_out": documents["held_out"], "n_tokens": pa.array(n, pa.int64()),
-                         "n_known": pa.array(n_known, pa.int64()), "train_tokens": pa.array(total, pa.int64()),
-                         "base_score": pa.array(base, pa.float64()), "score": pa.array(scores, pa.float64())})
-
-    scored = dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        class_of = np.frombuffer(row["classes"], "<u2")
+        counts = np.zeros(len(class_of))
+        counts[known["place"].to_numpy()] = known["n"].to_numpy()
+        within = np.log10((counts + 0.5) / (class_sums[0, class_of] + 0.5 * (class_sums[1, class_of] + 1)))
+        base = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
+        texts = _texts(row["numbers"], row["lengths"])
+        scores = model.log_likelihoods([class_of[t] for t in texts]) / math.log(10) + [within[t].sum() for t in texts]
+        return pa.table({
+            "id": pa.array(row["ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
+            "n_tokens": pa.array(row["lengths"], pa.int64()), "n_known": pa.array([int((counts[t] > 0).sum()) for t in texts], pa.int64()),
+            "train_tokens": pa.array([train_tokens] * len(texts), pa.int64()),
+            "base_score": pa.array([float(base[t].sum()) for t in texts]), "score": pa.array(scores)})
+
+    asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    answers = asked.join(words, "word").select(F.col("block").alias("of"), "place", "n")
+    scored = blocks.drop("words", "counts").groupBy("block").cogroup(answers.groupBy("of")).applyInArrow(
         score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_column)

@@ -198,19 +198,19 @@ def test_licenses_are_found_anywhere(spark, empty):
 def test_forward_recursion_and_counts_match_all_paths():
     draw = np.random.default_rng(2)
     share = lambda *shape: (x := draw.random(shape)) / x.sum(axis=-1, keepdims=True)
-    model = hmm.HiddenMarkov(share(2), share(2, 2), share(2, hmm.CLASSES).T)
+    model = hmm.HiddenMarkov(share(2), share(2, 2), share(2, hmm.CLASSES))
     texts = [np.array([3, 5, 3]), np.array([7])]
-    totals, emits = [], np.zeros((hmm.CLASSES, 2))
+    totals, emits = [], np.zeros((2, hmm.CLASSES))
     for text in texts:
         paths = {}
         for code in range(2 ** len(text)):
             path = [code >> i & 1 for i in range(len(text))]
             p = model.first[path[0]] * math.prod(model.moves[a, b] for a, b in zip(path, path[1:]))
-            paths[tuple(path)] = p * math.prod(model.emits[w, s] for w, s in zip(text, path))
+            paths[tuple(path)] = p * math.prod(model.emits[s, w] for w, s in zip(text, path))
         totals.append(math.log(sum(paths.values())))
         for path, p in paths.items():
             for w, s in zip(text, path):
-                emits[w, s] += p / sum(paths.values())
+                emits[s, w] += p / sum(paths.values())
     assert np.allclose(model.log_likelihoods(texts), totals)
     first, moves, counted = model.expected_counts(texts)
     assert np.allclose(counted, emits) and np.isclose(first.sum(), 2) and np.isclose(moves.sum(), 2)
