@@ -29,7 +29,7 @@ from liftwise.llm.stages import stored
 CLASSES, STATES, ROUNDS = 1 << 14, 8, 8
 USUAL_TOKENS = 1000  # each state's emissions are smoothed by so many tokens of the usual distribution
 TRAINED_TOGETHER = 512  # training reads longer texts in pieces of so many tokens
-BLOCK_TOKENS = 400_000
+BLOCK_TOKENS = 2_000_000
 END = b""  # follows the last word of each text; no word is empty
 
 
@@ -117,6 +117,11 @@ BLOCKS = ("block long, ids array<long>, held_out array<boolean>, lengths array<i
           "words array<binary>, classes binary, counts array<long>")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, all highest last: these are mostly zero, and next to each other they take no space on disk."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def _blocks(rows: DataFrame) -> DataFrame:
     """Rows (`id`, `held_out`, `text`) in blocks of whole texts, of about `BLOCK_TOKENS` each.
 
@@ -127,7 +132,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
     def block(number: int, ids: list, held_out: list, texts: list[np.ndarray], words: _Numbers) -> pa.RecordBatch:
         training = [t for t, held in zip(texts, held_out, strict=True) if not held]
         counts = np.bincount(np.concatenate(training), minlength=len(words)) if training else np.zeros(len(words), np.int64)
-        values = (number, ids, held_out, [len(t) for t in texts], np.concatenate(texts).tobytes(), list(words),
+        values = (number, ids, held_out, [len(t) for t in texts], _packed(np.concatenate(texts)), list(words),
                   np.array([word_class(w) for w in words], "<u2").tobytes(), counts)
         types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
                  pa.list_(pa.binary()), pa.binary(), pa.list_(pa.int64()))
@@ -153,7 +158,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
 
 def _texts(numbers: bytes, lengths: list[int]) -> list[np.ndarray]:
-    return np.split(np.frombuffer(numbers, "<u4"), np.cumsum(lengths)[:-1])
+    together = np.frombuffer(numbers, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.split(together, np.cumsum(lengths)[:-1])
 
 
 def _train_round(blocks: DataFrame, model: HiddenMarkov, usual: np.ndarray) -> HiddenMarkov:
@@ -169,8 +175,8 @@ def _train_round(blocks: DataFrame, model: HiddenMarkov, usual: np.ndarray) -> H
                 class_of = np.frombuffer(classes.as_py(), "<u2")
                 texts = [class_of[t] for t, held in zip(_texts(numbers.as_py(), lengths.as_py()), held_out.as_py(), strict=True) if not held]
                 pieces = [t[i : i + TRAINED_TOGETHER] for t in texts for i in range(0, len(t), TRAINED_TOGETHER)]
-                if pieces:
-                    first, moves, emits = fast.expected_counts(pieces)
+                for i in range(0, len(pieces), 1000):
+                    first, moves, emits = fast.expected_counts(pieces[i : i + 1000])
                     sums += np.concatenate([emits.T, moves, first[None]])
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in sums[used].T)], ["row", *states])
