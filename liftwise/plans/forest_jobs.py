@@ -11,7 +11,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.operators import effects, forest, prepare
@@ -25,9 +25,18 @@ TREATMENT = "variant"
 
 
 def load_analysis_export(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """Read an exported analysis table (CSV with a header, or Parquet); features are columns 2 to 27."""
+    """Read an exported analysis table (CSV with a header, or Parquet); features are columns 2 to 27.
+
+    The key is column 1, whatever its name; it is called `unit_id` from here on.
+    """
     df = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-    return df, df.columns[1:27]
+    return df.withColumnRenamed(df.columns[0], KEY), df.columns[1:27]
+
+
+def _share(column: str) -> Column:
+    """`column` held between 0 and 1; NULL stays NULL, for a unit without a prediction."""
+    x = F.col(column)
+    return F.when(x < 0, 0.0).when(x > 1, 1.0).otherwise(x)
 
 
 def forest_units(df: DataFrame, features: list[str], key: str = KEY) -> DataFrame:
@@ -69,9 +78,7 @@ def fit_nuisance(units: DataFrame, key: str = KEY) -> Nuisance:
         (fw, tw), (fy, ty) = w_job.result(), y_job.result()
     w_hat = forest.predict_oob(fw, units, key, out="w_hat")
     y_hat = forest.predict_oob(fy, units, key, out="y_hat")
-    scored = units.join(w_hat, key).join(y_hat, key).withColumn(
-        "w_hat", F.least(F.greatest(F.col("w_hat"), F.lit(0.0)), F.lit(1.0))
-    ).checkpoint()
+    scored = units.join(w_hat, key).join(y_hat, key).withColumn("w_hat", _share("w_hat")).checkpoint()
     return Nuisance(scored, fw, fy, tw + ty)
 
 
@@ -108,9 +115,7 @@ def run_forest_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     units = study_forest_units(spark, data_dir)
     fw, _ = _tuned_regression(units, TREATMENT, KEY, "propensity")
     w_hat = forest.predict_oob(fw, units, KEY, out="w_hat")
-    return units.select(KEY, TREATMENT).join(w_hat, KEY).select(
-        KEY, TREATMENT, F.least(F.greatest(F.col("w_hat"), F.lit(0.0)), F.lit(1.0)).alias("w_hat")
-    )
+    return units.select(KEY, TREATMENT).join(w_hat, KEY).select(KEY, TREATMENT, _share("w_hat").alias("w_hat"))
 
 
 def run_forest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwise.functions import keyed_uniform
-from liftwise.operators import analysis, forest, propensity
+from liftwise.operators import analysis, forest, matching, propensity
 from liftwise.operators.cohort import UNIT_KEY
 from liftwise.operators.joins import hot_keys, join_cohort_facts
 from liftwise.operators.snapshots import subscription_flags
+from liftwise.plans.forest_jobs import load_analysis_export
 from liftwise.sources.tables import read_table
 
 
@@ -144,3 +145,35 @@ def test_tuning_records_follow_candidate_order_when_scored_concurrently():
     assert [r["oob_error"] for r in records] == [2.0, 1.0, 1.0, 4.0]
     assert [r["is_chosen"] for r in records] == [False, True, False, False]
     assert chosen.min_leaf == 10 and chosen.trees_per_half == forest.DEFAULT_FOREST.trees_per_half
+
+
+def test_patience_counts_from_the_first_round():
+    assert propensity.best_before_gap([5, 4, 4, 6, 6, 1], patience=3) == 1
+    assert propensity.best_before_gap([5, 4, 4, 6, 1, 6], patience=3) == 4
+
+
+def test_fit_does_not_depend_on_partitions_or_order(spark):
+    df = spark.range(600).select(
+        F.array(*[keyed_uniform(f"f{j}", F.col("id")) for j in range(3)]).alias("features"),
+        (keyed_uniform("f0", F.col("id")) + keyed_uniform("noise", F.col("id")) > 1).cast("int").alias("variant"),
+    )
+    settings = propensity.BoostSettings(n_rounds=4)
+    losses = []
+    for given in (df.coalesce(1), df.repartition(8)):
+        frame = propensity.as_training_frame(given)
+        losses.append([h[1] for h in propensity.fit_propensity(frame, frame, settings, first_block=4).history])
+    assert losses[0] == pytest.approx(losses[1], rel=1e-9)
+
+
+def test_smallest_draws_are_exactly_as_many_as_asked(spark):
+    df = spark.range(5000).withColumnRenamed("id", "unit_id").withColumn("draw", F.round(keyed_uniform("d", F.col("unit_id")), 2))
+    expected = sorted((r.draw, r.unit_id) for r in df.collect())
+    for n in (0, 1, 1234, 5000):
+        assert sorted((r.draw, r.unit_id) for r in matching.smallest_draws(df, F.col("draw"), "unit_id", n).collect()) == expected[:n]
+
+
+def test_export_from_csv_takes_its_key_from_the_first_column(spark, tmp_path):
+    columns = ["case_no", *[f"x{i}" for i in range(26)], "reporting_gtv_l28", "variant"]
+    (tmp_path / "export.csv").write_text(",".join(columns) + "\n" + ",".join(map(str, range(29))) + "\n")
+    df, features = load_analysis_export(spark, str(tmp_path / "export.csv"))
+    assert features == columns[1:27] and df.first()["unit_id"] == 0
