@@ -1,75 +1,84 @@
-"""Removal of line chunks that occur more than once in a corpus.
+"""Removal of passages of lines that occur more than once in a corpus.
 
-A rolling hash over neighbouring line hashes chooses where chunks end, so lines
-added or removed elsewhere don't shift them. Long lines are chunks of their own.
-Chunks whose digests repeat are compared byte by byte, and all but the first
-occurrence, by document id and place, are removed.
+A passage of several lines repeats where its pairs of neighbouring lines do, so
+all pairs are compared, whatever surrounds them, and no choice of chunk ends can
+miss one. Long lines count alone too. Passages whose digests repeat are compared
+byte by byte, and the lines of all but the first occurrence, by document id and
+place, are removed. Each removed line thus has an equal one that stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.llm.stages import stored
 
 LONG_LINE_WORDS = 50
+_NEXT_LINE = re.compile(r"\n(?=[^\S\n]*\S)")
 
 
-def line_chunks(text: str | None, mean_lines: int = 3) -> list[str]:
-    """The text's chunks, which joined give the text. From its second line on, a chunk ends after about every `mean_lines`-th."""
-    chunks, held, last = [], [], 0
-    lines = [line + "\n" for line in (text or "").split("\n")]
-    lines[-1] = lines[-1][:-1]
-    for line in lines:
-        alone = len(line.split()) >= LONG_LINE_WORDS
-        if alone and held:
-            chunks.append("".join(held))
-            held = []
-        held.append(line)
-        own = xxhash.xxh3_64_intdigest(line.strip())
-        if alone or len(held) > 1 and (last * 31 + own) // 128 % mean_lines == 0:
-            chunks.append("".join(held))
-            held = []
-        last = own
-    return chunks + ["".join(held)] if held and held != [""] else chunks
-
-
-def _chunked(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """`id`, `version` (of texts that share an id) and `chunks`, each with its `body` and `countable`, whether it may be removed."""
-    schema = pa.list_(pa.struct([("body", pa.string()), ("countable", pa.bool_())]))
+def line_chunks(text: str | None) -> list[str]:
+    """The text's lines, which joined give the text. Blank lines belong to the line before them."""
+    lines = _NEXT_LINE.split(text) if text else []
+    return [line + "\n" for line in lines[:-1]] + lines[-1:]
 
+
+def passages(text: str | None) -> list[dict[str, int | str]]:
+    """What may be removed where it repeats: long lines, and pairs of neighbours of which one is short. `first` and `last` count lines."""
+    lines = line_chunks(text)
+    alone = [len(line.split()) >= LONG_LINE_WORDS for line in lines]
+    found = [(i, i, line) for i, line in enumerate(lines) if alone[i]]
+    found += [(i, i + 1, lines[i] + lines[i + 1]) for i in range(len(lines) - 1) if lines[i].strip() and not (alone[i] and alone[i + 1])]
+    return [{"first": a, "last": b, "body": body} for a, b, body in found]
+
+
+def _passage_rows(texts: DataFrame) -> DataFrame:
+    """`digest`, `body` and `at` (the text's id and version, and the lines) of each passage."""
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("body", pa.string())]))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([passages(t) for t in batch.column(2).to_pylist()], kind)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], ["id", "version", "found"])
+
+    rows = texts.mapInArrow(cut, "id long, version long, found array<struct<first: int, last: int, body: string>>")
+    rows = rows.select("id", "version", F.explode("found").alias("one")).select("id", "version", "one.*")
+    return rows.select(F.md5("body").alias("digest"), "body", F.struct("id", "version", "first", "last").alias("at"))
+
+
+def _with_lines(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = [[{"body": c, "countable": c.strip().count("\n") > 0 or len(c.split()) >= LONG_LINE_WORDS} for c in line_chunks(t)]
-                    for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(cuts, schema)], ["id", "version", "chunks"])
+            lines = pa.array([line_chunks(t) for t in batch.column(2).to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], lines], ["id", "version", "chunks"])
 
-    return docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), F.col(text_column)).mapInArrow(
-        cut, "id long, version long, chunks array<struct<body: string, countable: boolean>>")
+    return texts.mapInArrow(cut, "id long, version long, chunks array<string>")
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each row's id, its text without chunks that occur earlier, `n_chunks` and `n_removed`.
+    """Each row's id, its text without lines of passages that occur earlier, `n_chunks` (lines that aren't blank) and `n_removed`.
 
-    Only chunks of several lines, or of one line with at least `LONG_LINE_WORDS`
-    words, are removed. A missing text becomes an empty one.
+    A passage has several lines, or one line with at least `LONG_LINE_WORDS`
+    words. A missing text becomes an empty one.
     """
-    documents = _chunked(docs, id_column, text_column)
-    rows = documents.select("id", "version", F.posexplode("chunks").alias("place", "chunk")).filter("chunk.countable")
-    rows = rows.select(F.md5("chunk.body").alias("digest"), F.struct("id", "version", "place").alias("at"), F.col("chunk.body").alias("body"))
+    # `version` tells texts apart that share an id.
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
+    rows = _passage_rows(texts)
     repeated = rows.groupBy("digest").agg(F.min("at").alias("a"), F.max("at").alias("b")).filter("a != b").select("digest")
-    candidates = stored(rows.join(repeated, "digest"), "chunks")
-    first = candidates.groupBy("digest", "body").agg(F.min("at").alias("first"))
-    copies = candidates.join(first, ["digest", "body"]).filter("at != first").select("at.*").distinct()
-    removed = copies.groupBy("id", "version").agg(F.collect_list("place").alias("removed"))
+    candidates = stored(rows.join(stored(repeated, "digests"), "digest"), "chunks")
+    first = candidates.groupBy("digest", "body").agg(F.min("at").alias("earliest"))
+    copies = candidates.join(first, ["digest", "body"]).filter("at != earliest").select("at.*")
+    removed = copies.select("id", "version", F.explode(F.sequence("first", "last")).alias("place")).groupBy("id", "version").agg(
+        F.collect_set("place").alias("removed"))
+    documents = _with_lines(texts)
     same = [documents["id"].eqNullSafe(removed["id"]), documents["version"] == removed["version"]]
     gone = F.coalesce("removed", F.array().cast("array<int>"))
     kept = F.filter("chunks", lambda chunk, i: ~F.array_contains(gone, i))
     return documents.join(removed, same, "left").select(
-        documents["id"].alias(id_column), F.array_join(F.transform(kept, lambda c: c["body"]), "").alias(text_column),
+        documents["id"].alias(id_column), F.array_join(kept, "").alias(text_column),
         F.size("chunks").alias("n_chunks"), F.size(gone).alias("n_removed"))

@@ -186,6 +186,19 @@ def test_repeated_chunks_go_but_for_the_first(docs, empty):
     assert line_chunks.drop_repeated_chunks(empty).count() == 0
 
 
+def test_all_lines_of_short_repeated_passages_go(spark):
+    # Made up for the test: pages of lines of their own around passages of two to four short lines.
+    draw = random.Random(6)
+    shared = [[f"Passage {p} has line {i} here." for i in range(2 + p % 3)] for p in range(40)]
+    pages = {}
+    for page in range(120):
+        own = lambda n: [f"Only page {page} says {draw.random()}." for _ in range(n)]
+        pages[page] = own(draw.randint(1, 3)) + shared[page % 40] + own(draw.randint(1, 3))
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in pages.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert found == {i: "\n".join(x for x in lines if i < 40 or x not in shared[i % 40]) for i, lines in pages.items()}
+
+
 def test_licenses_are_found_anywhere(spark, empty):
     filler = " ".join(f"the terms of use {i} under the" for i in range(200))
     rows = [(i, f"{filler[: 37 * i]} {notice.upper()} {filler[: 11 * i]}") for i, notice in enumerate(licenses.NOTICES.values())]
