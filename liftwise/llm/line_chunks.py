@@ -34,7 +34,8 @@ def passages(text: str | None) -> list[dict[str, int | str]]:
     alone = [len(line.split()) >= LONG_LINE_WORDS for line in lines]
     found = [(i, i, line) for i, line in enumerate(lines) if alone[i]]
     found += [(i, i + 1, lines[i] + lines[i + 1]) for i in range(len(lines) - 1) if lines[i].strip() and not (alone[i] and alone[i + 1])]
-    return [{"first": a, "last": b, "body": body} for a, b, body in found]
+    # A text's last line has no closing newline, so bodies are compared without theirs.
+    return [{"first": a, "last": b, "body": body.rstrip()} for a, b, body in found]
 
 
 def _passage_rows(texts: DataFrame) -> DataFrame:

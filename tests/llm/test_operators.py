@@ -199,6 +199,13 @@ def test_all_lines_of_short_repeated_passages_go(spark):
     assert found == {i: "\n".join(x for x in lines if i < 40 or x not in shared[i % 40]) for i, lines in pages.items()}
 
 
+def test_passages_repeat_across_the_end_of_a_text(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"Start.\n{long}"), (2, f"{long}\nMiddle."), (3, "One line.\nTwo lines."), (4, "One line.\nTwo lines.\n\nMore.")]
+    found = line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "Middle.", 3: rows[2][1], 4: "More."}
+
+
 def test_licenses_are_found_anywhere(spark, empty):
     filler = " ".join(f"the terms of use {i} under the" for i in range(200))
     rows = [(i, f"{filler[: 37 * i]} {notice.upper()} {filler[: 11 * i]}") for i, notice in enumerate(licenses.NOTICES.values())]
