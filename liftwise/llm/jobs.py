@@ -79,6 +79,6 @@ def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_piece_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segmentations of each conversation turn, as varied input for fine-tuning."""
+    """Four segmentations of each document, as varied input for training."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return sample_pieces(read_table(spark, data_dir, "conversations"), file.read(), ["conv_id", "turn"], k=4)
+        return sample_pieces(read_table(spark, data_dir, "documents"), file.read(), ["doc_id"], k=4)

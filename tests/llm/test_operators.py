@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from liftwise.llm import hidden_markov as hmm
-from liftwise.llm import licenses, line_chunks, near_copies, packing, piece_sampling, quality, token_counts, token_files
+from liftwise.llm import jobs, licenses, line_chunks, near_copies, packing, piece_sampling, quality, token_counts, token_files
 from liftwise.llm.components import components
 from liftwise.llm.exact_copies import drop_exact_copies, exact_copies
 from liftwise.llm.tokens import TokenIds, tokenizer_definition
@@ -264,3 +264,9 @@ def test_sampled_pieces_are_distinct_and_decode(docs, empty):
     rows = piece_sampling.sample_pieces(docs, model, ["doc_id"], k=2)
     assert {r.doc_id for r in rows.collect()} == {i for i, *_ in TEXTS}
     assert piece_sampling.sample_pieces(empty, model, ["doc_id"]).count() == 0
+
+
+def test_each_document_is_segmented(spark, sf0001):
+    found = jobs.run_piece_sampling(spark, sf0001).filter("size(ids) > 0").select("doc_id").distinct()
+    texts = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).filter("text != ''")
+    assert texts.count() > 0 and texts.join(found, "doc_id", "left_anti").count() == 0
