@@ -16,7 +16,7 @@ from liftwise.llm.licenses import find_licenses, license_templates
 from liftwise.llm.line_chunks import drop_repeated_chunks
 from liftwise.llm.near_copies import near_copies
 from liftwise.llm.packing import pack, token_pieces
-from liftwise.llm.piece_sampling import sample_pieces
+from liftwise.llm.piece_sampling import decode_pieces, sample_pieces
 from liftwise.llm.quality import quality_report
 from liftwise.llm.token_counts import token_counts
 from liftwise.llm.token_files import read_token_files, write_token_files
@@ -79,6 +79,10 @@ def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_piece_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segmentations of each document, as varied input for training."""
+    """Four segmentations of each document, as varied input for training, and whether each `decodes` to the document's text."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return sample_pieces(read_table(spark, data_dir, "documents"), file.read(), ["doc_id"], k=4)
+        model = file.read()
+    checksum = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", checksum.alias("checksum"))
+    decoded = decode_pieces(sample_pieces(docs, model, ["doc_id", "checksum"], k=4), model)
+    return decoded.withColumn("decodes", checksum == F.col("checksum")).drop("text", "checksum")

@@ -270,3 +270,16 @@ def test_each_document_is_segmented(spark, sf0001):
     found = jobs.run_piece_sampling(spark, sf0001).filter("size(ids) > 0").select("doc_id").distinct()
     texts = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).filter("text != ''")
     assert texts.count() > 0 and texts.join(found, "doc_id", "left_anti").count() == 0
+
+
+def test_pieces_decode_to_the_texts(spark, sf0001):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    texts = dict(enumerate([*random_texts(200), "a▁b ▁ c", "▁", " ", "\x00\r\n\t", "<s> <0x41> <unk>", "ﬁ ① e\u0301  "]))
+    rows = piece_sampling.sample_pieces(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model, ["doc_id"])
+    assert all(r.text == texts[r.doc_id] for r in piece_sampling.decode_pieces(rows, model).collect())
+    processor = piece_sampling.PieceLattice(model).processor
+    odd = [(0, None), (1, []), (2, [5, None]), (3, [-1]), (4, [10**6]), (5, [processor.piece_to_id(p) for p in ("▁a", "<0xFF>", "<0xC3>", "<0xA9>", "</s>")])]
+    found = piece_sampling.decode_pieces(spark.createDataFrame(odd, "id int, ids array<int>"), model).collect()
+    assert {r.id: r.text for r in found} == {0: None, 1: "", 2: None, 3: None, 4: None, 5: "a\ufffdé"}
+    assert jobs.run_piece_sampling(spark, sf0001).filter("decodes is not true").count() == 0
