@@ -215,6 +215,22 @@ def test_licenses_are_found_anywhere(spark, empty):
     assert licenses.find_licenses(empty, licenses.license_templates(spark)).count() == 0
 
 
+def test_whole_licenses_headers_and_short_wordings(spark):
+    # Made up for the test: notices amid other words.
+    whole = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    header = lambda name, version: licenses.GNU_HEADER.format(name=name, version=version)
+    cases = [*whole.items(), ("MIT", "Licensed under the MIT License"), ("GPL-2.0", header("General", "2")), ("LGPL-3.0", header("Lesser General", "3")),
+             ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), ("GPL-3.0", header("General", "3")),
+             ("CC-BY-SA-4.0", "shared under a Creative Commons Attribution-ShareAlike 4.0 International License"), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+             ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0")]
+    docs = spark.createDataFrame([(i, f"Some words before. {text}\nAnd some after it.") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = defaultdict(set)
+    for r in licenses.find_licenses(docs, licenses.license_templates(spark)).collect():
+        found[r.doc_id].add(r.license)
+    shared = lambda text: {"BSD"} if licenses.BSD in text else set()
+    assert dict(found) == {i: {name} | shared(text) for i, (name, text) in enumerate(cases)}
+
+
 def test_forward_recursion_and_counts_match_all_paths():
     draw = np.random.default_rng(2)
     share = lambda *shape: (x := draw.random(shape)) / x.sum(axis=-1, keepdims=True)
