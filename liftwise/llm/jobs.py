@@ -18,6 +18,8 @@ from liftwise.llm.near_copies import near_copies
 from liftwise.llm.packing import pack, token_pieces
 from liftwise.llm.piece_sampling import decode_pieces, sample_pieces
 from liftwise.llm.quality import quality_report
+from liftwise.llm.repeated_strings import drop_repeated_strings
+from liftwise.llm.target_sampling import draw_for_target
 from liftwise.llm.token_counts import token_counts
 from liftwise.llm.token_files import read_token_files, write_token_files
 from liftwise.llm.tokens import tokenizer_definition
@@ -86,3 +88,14 @@ def run_piece_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", checksum.alias("checksum"))
     decoded = decode_pieces(sample_pieces(docs, model, ["doc_id", "checksum"], k=4), model)
     return decoded.withColumn("decodes", checksum == F.col("checksum")).drop("text", "checksum")
+
+
+def run_target_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the `benchmark` texts, with their ranks among all documents."""
+    return draw_for_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, seed=2024)
+
+
+def run_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 100 bytes go that occur earlier in the corpus, and a digest of the rest."""
+    rows = drop_repeated_strings(read_table(spark, data_dir, "documents"), length=100)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
