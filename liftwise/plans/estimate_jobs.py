@@ -83,11 +83,10 @@ def _split_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.holdout_split(study_design(spark, data_dir), KEY).checkpoint()
 
 
-def fit_study_propensity(design: DataFrame, settings: propensity.BoostSettings = propensity.DEFAULT_SETTINGS):
+def fit_study_propensity(design: DataFrame, settings: propensity.BoostSettings = propensity.DEFAULT_SETTINGS,
+                         key: str = KEY) -> propensity.PropensityFit:
     """Fit the treatment model on the training side, stopping early on the holdout."""
-    train = propensity.as_training_frame(design.filter(~F.col("is_test")), treatment=TREATMENT)
-    valid = propensity.as_training_frame(design.filter(F.col("is_test")), treatment=TREATMENT)
-    return propensity.fit_propensity(train, valid, settings)
+    return propensity.fit_propensity(design, [(~F.col("is_test"), F.col("is_test"))], settings, key=key, treatment=TREATMENT)[0]
 
 
 def run_propensity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,36 +139,30 @@ def run_out_of_bag_units(spark: SparkSession, data_dir: str, n_replicates: int =
 
 def bootstrap_replicates(design: DataFrame, n_replicates: int = 5, seed: str = "boot",
                          settings: propensity.BoostSettings = propensity.DEFAULT_SETTINGS,
-                         parallelism: int = 5) -> DataFrame:
+                         outcomes: tuple[str, ...] = (OUTCOME,), key: str = KEY) -> DataFrame:
     """Per replicate: refit on drawn units weighted by draw count, stop early on its out-of-bag units,
     score every unit and recompute the pooled mean and ATT with units weighted by draw count.
+
+    Replicates are weights on the one design table: their models grow in the same
+    scan, and all their estimates come from one aggregation.
     """
-    spark = design.sparkSession
-    reps = sampling.with_replicates(design, KEY, n_replicates, seed).checkpoint()
-
-    def one(r):
-        rep = reps.filter(F.col("replicate") == r)
-        train = propensity.as_training_frame(rep.filter(F.col("multiplicity") > 0), treatment=TREATMENT,
-                                             weight="multiplicity")
-        valid = propensity.as_training_frame(rep.filter(F.col("multiplicity") == 0).withColumn("_one", F.lit(1.0)),
-                                             treatment=TREATMENT, weight="_one")
-        fit = propensity.fit_propensity(train, valid, settings, weighted=True)
-        scored = propensity.score_propensity(fit.model, rep)
-        scored = effects.att_weights(scored, TREATMENT, "predicted_propensity")
-        k = F.col("multiplicity").cast("double")
-        y = F.col(OUTCOME)
-        ok = y.isNotNull()
-        sums = effects.ipw_att_sums(y, F.col(TREATMENT), F.col("predicted_propensity"), k)
-        row = scored.agg(
-            (F.sum(F.when(ok, k * F.col("att_weight") * y)) / F.sum(F.when(ok, k * F.col("att_weight"))))
-            .alias("pooled_mean"),
-            *sums,
-        ).select("pooled_mean", effects.ipw_att_value().alias("att")).first()
-        return (r, OUTCOME, fit.best_round, row["pooled_mean"], row["att"])
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(one, range(1, n_replicates + 1)))
-    return spark.createDataFrame(rows, "replicate int, outcome string, n_rounds int, pooled_mean double, att double")
+    draws = [sampling.draw_count(r, key, seed) for r in range(1, n_replicates + 1)]
+    fits = propensity.fit_propensity(design, [(k, k == 0) for k in draws], settings, key=key, treatment=TREATMENT)
+    scored = design.withColumn("_scores", propensity.predicted([fit.model for fit in fits]))
+    sums = []
+    for i, draw in enumerate(draws):
+        e, treated = F.col("_scores")[i], F.col(TREATMENT) == 1
+        weight = draw * F.when(treated, F.lit(1.0)).otherwise(e / (1 - e))
+        for outcome in outcomes:
+            y = F.col(outcome).cast("double")
+            parts = [F.when(y.isNotNull() & arm, weight * x) for arm in (treated, ~treated) for x in (y, F.lit(1.0))]
+            sums.append(F.array(*[F.sum(part) for part in parts]))
+    rows = []
+    for place, (ty, t, cy, c) in enumerate(scored.agg(F.array(*sums).alias("sums")).first()["sums"]):
+        i, outcome = place // len(outcomes), outcomes[place % len(outcomes)]
+        known = None not in (ty, t, cy, c) and t and c
+        rows.append((i + 1, outcome, fits[i].best_round, (ty + cy) / (t + c) if known else None, ty / t - cy / c if known else None))
+    return design.sparkSession.createDataFrame(rows, "replicate int, outcome string, n_rounds int, pooled_mean double, att double")
 
 
 def run_bootstrap_ipw_replicates(spark: SparkSession, data_dir: str, n_replicates: int = 5) -> DataFrame:

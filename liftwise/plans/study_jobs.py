@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.operators import analysis, cohort, deliveries, effects, prepare, propensity
-from liftwise.plans import forest_jobs
+from liftwise.plans import estimate_jobs, forest_jobs
 from liftwise.plans.feature_jobs import REPORT_DATE, run_analysis_table
 from liftwise.session import ensure_checkpoint_dir
 from liftwise.sources.tables import BASKET_SUFFIX, read_table
@@ -58,9 +58,7 @@ def run_incremental_spend_first_look(spark: SparkSession, data_dir: str) -> Data
     """Arm sizes, naive difference and IPW ATT of 28-day spend from the raw tables."""
     ensure_checkpoint_dir(spark)
     design = prepare.holdout_split(first_look_units(spark, data_dir), "unit").checkpoint()
-    train = propensity.as_training_frame(design.filter(~F.col("is_test")))
-    valid = propensity.as_training_frame(design.filter(F.col("is_test")))
-    fit = propensity.fit_propensity(train, valid)
+    fit = estimate_jobs.fit_study_propensity(design, key="unit")
     scored = propensity.score_propensity(fit.model, design)
     att = effects.ipw_att(scored, [OUTCOME], "variant", "predicted_propensity")
     naive = effects.arm_outcome_summary(scored, OUTCOME, "variant").select("naive_difference")

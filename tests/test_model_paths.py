@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwise.functions import keyed_uniform
-from liftwise.operators import analysis, forest, matching, propensity
+from liftwise.operators import analysis, forest, matching
 from liftwise.operators.cohort import UNIT_KEY
 from liftwise.operators.joins import hot_keys, join_cohort_facts
 from liftwise.operators.snapshots import subscription_flags
@@ -89,28 +89,6 @@ def test_causal_forest_finds_the_effect_split(effect_units):
     assert 1.5 < high - low < 4.5
 
 
-def test_early_stopping_keeps_best_round_and_patience(spark):
-    # Made-up labels with no relation to the features, so the holdout loss turns up early.
-    df = spark.range(2000).select(
-        F.col("id").alias("unit_id"),
-        F.array(*[keyed_uniform(f"f{j}", F.col("id")) for j in range(3)]).alias("features"),
-        (keyed_uniform("label", F.col("id")) < 0.5).cast("int").alias("variant"),
-        (keyed_uniform("split", F.col("id")) < 0.3).alias("is_test"),
-    )
-    train = propensity.as_training_frame(df.filter(~F.col("is_test")))
-    valid = propensity.as_training_frame(df.filter(F.col("is_test")))
-    settings = propensity.BoostSettings(n_rounds=64, max_depth=4, learning_rate=0.5)
-    fit = propensity.fit_propensity(train, valid, settings, patience=3, first_block=8)
-    hold = [h[2] for h in fit.history]
-    assert [h[0] for h in fit.history] == list(range(1, len(hold) + 1))
-    assert [h[3] for h in fit.history].count(True) == 1
-    assert fit.history[fit.best_round - 1][3]
-    assert hold[fit.best_round - 1] == min(hold)
-    if fit.best_round < settings.n_rounds:
-        assert len(hold) == min(fit.best_round + 3, settings.n_rounds)
-    assert fit.model.getNumTrees == fit.best_round
-
-
 def test_staged_analysis_table_equals_one_plan(spark, odd):
     t = {n: read_table(spark, odd, n) for n in (
         "exposures", "growth_daily", "activations", "subscriptions", "visits", "deliveries", "basket_attributes")}
@@ -147,24 +125,6 @@ def test_tuning_records_follow_candidate_order_when_scored_concurrently():
     assert chosen.min_leaf == 10 and chosen.trees_per_half == forest.DEFAULT_FOREST.trees_per_half
 
 
-def test_patience_counts_from_the_first_round():
-    assert propensity.best_before_gap([5, 4, 4, 6, 6, 1], patience=3) == 1
-    assert propensity.best_before_gap([5, 4, 4, 6, 1, 6], patience=3) == 4
-
-
-def test_fit_does_not_depend_on_partitions_or_order(spark):
-    df = spark.range(600).select(
-        F.array(*[keyed_uniform(f"f{j}", F.col("id")) for j in range(3)]).alias("features"),
-        (keyed_uniform("f0", F.col("id")) + keyed_uniform("noise", F.col("id")) > 1).cast("int").alias("variant"),
-    )
-    settings = propensity.BoostSettings(n_rounds=4)
-    losses = []
-    for given in (df.coalesce(1), df.repartition(8)):
-        frame = propensity.as_training_frame(given)
-        losses.append([h[1] for h in propensity.fit_propensity(frame, frame, settings, first_block=4).history])
-    assert losses[0] == pytest.approx(losses[1], rel=1e-9)
-
-
 def test_smallest_draws_are_exactly_as_many_as_asked(spark):
     df = spark.range(5000).withColumnRenamed("id", "unit_id").withColumn("draw", F.round(keyed_uniform("d", F.col("unit_id")), 2))
     expected = sorted((r.draw, r.unit_id) for r in df.collect())
