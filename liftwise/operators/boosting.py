@@ -71,7 +71,7 @@ class BoostedTrees:
 
 def binned(features: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
     """For each value, how many of its feature's cuts lie below it."""
-    return np.stack([np.searchsorted(c, x) for c, x in zip(cuts, features.T, strict=True)], axis=1).astype(np.uint8)
+    return np.stack([np.searchsorted(c, x) for c, x in zip(cuts, features.T, strict=True)], axis=1).astype(np.uint8 if max(map(len, cuts)) < 256 else np.uint16)
 
 
 def _leaf(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
@@ -99,12 +99,13 @@ def predicted(models: list[BoostedTrees], features: str = "features") -> Column:
 def feature_cuts(df: DataFrame, features: str = "features", n_bins: int = 64) -> tuple[int, list[np.ndarray]]:
     """The number of rows, and for each feature the values between which its bins lie, about equally full."""
     width = (df.select(F.size(features)).first() or [0])[0]
-    shares = [i / n_bins for i in range(1, n_bins)]
-    row = df.agg(F.count(F.lit(1)), *[F.percentile_approx(F.col(features)[j], shares, 10_000) for j in range(width)]).first()
+    shares = ", ".join(f"{i / n_bins}D" for i in range(1, n_bins))
+    columns = [F.expr(f"percentile_approx({features}[{j}], array({shares}), 10000)") for j in range(width)]
+    row = df.agg(F.count(F.lit(1)), *columns).first()
     return row[0], [np.unique(np.array(c or [0.0])) for c in row[1:]]
 
 
-def _draw(keys: np.ndarray, seed: int, step: int) -> np.ndarray:
+def keyed_draw(keys: np.ndarray, seed: int, step: int) -> np.ndarray:
     """A uniform number for each key, which depends on nothing but the key, the seed and the step."""
     x = (keys ^ np.uint64(seed * 1_000_003 + step)) * _ODD
     x = (x ^ (x >> np.uint64(29))) * _MIX
@@ -174,7 +175,7 @@ def _boost(bins: np.ndarray, keys: np.ndarray, label: np.ndarray, train: np.ndar
         for m in active:
             sample, s = models[m]
             p = 1 / (1 + np.exp(-margin[m]))
-            w = train[:, sample] * (_draw(keys, s.seed, step) < s.row_sample)
+            w = train[:, sample] * (keyed_draw(keys, s.seed, step) < s.row_sample)
             used = np.flatnonzero(w)
             trees[m] = _Tree(s, width, step, n)
             moments[m] = used, _exact((w * (p - label))[used]), _exact((w * p * (1 - p))[used])

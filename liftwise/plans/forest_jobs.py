@@ -59,14 +59,17 @@ class Nuisance:
 
 
 def _tuned_regression(units: DataFrame, label: str, key: str, name: str) -> tuple[forest.HonestForest, list[dict]]:
+    """A forest with the best of the candidate settings. Spend follows past spend in proportion, so its trees take out a trend."""
+    trend = name == "outcome"
+
     def score(settings):
-        f = forest.fit_regression_forest(units, label, key, settings=settings)
+        f = forest.fit_regression_forest(units, label, key, settings=settings, trend=trend)
         return forest.oob_error(units, forest.predict_oob(f, units, key), label, key)
 
-    chosen, records = forest.tune_forest(score)
+    chosen, records = forest.tune_forest(score, forest.tuning_candidates(units.count()))
     for r in records:
         r["forest"] = name
-    return forest.fit_regression_forest(units, label, key, settings=chosen), records
+    return forest.fit_regression_forest(units, label, key, settings=chosen, trend=trend), records
 
 
 def fit_nuisance(units: DataFrame, key: str = KEY) -> Nuisance:
@@ -93,9 +96,10 @@ def fit_cate(nuis: Nuisance, key: str = KEY, clip: float = 0.01) -> tuple[DataFr
         f = forest.fit_causal_forest(units, OUTCOME, TREATMENT, "_e", "y_hat", key, settings=settings)
         return forest.r_loss(units, forest.predict_oob(f, units, key), OUTCOME, TREATMENT, "_e", "y_hat", key)
 
-    chosen, records = forest.tune_forest(score)
+    # Effects are faint beside the outcome's noise, so candidates need more trees to tell them apart.
+    chosen, records = forest.tune_forest(score, forest.tuning_candidates(units.count()), tune_trees=200)
     for r in records:
-        r["forest"] = "causal"
+        r["forest"] = "effect"
     cf = forest.fit_causal_forest(units, OUTCOME, TREATMENT, "_e", "y_hat", key, settings=chosen)
     tau = forest.predict_oob(cf, units, key, out="tau_hat")
     out = nuis.units.join(tau, key).checkpoint()
@@ -103,12 +107,13 @@ def fit_cate(nuis: Nuisance, key: str = KEY, clip: float = 0.01) -> tuple[DataFr
 
 
 def _rows_from(records: list[dict], spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [(r["forest"], float(r["sample_share"]), r["mtry"], int(r["min_leaf"]), float(r["honesty_share"]),
-          float(r["min_weight_fraction"]), float(r["oob_error"]), bool(r["is_chosen"])) for r in records],
-        "forest string, sample_share double, mtry string, min_leaf int, honesty_share double, "
-        "min_weight_fraction double, oob_error double, is_chosen boolean",
-    )
+    rows, seen = [], {}
+    for r in records:
+        seen[r["forest"]] = seen.get(r["forest"], 0) + 1
+        rows.append((r["forest"], seen[r["forest"]], r["sample_share"], r["features_per_split"], r["min_leaf"], r["honesty_share"], r["balance"],
+                     float(r["oob_error"]), r["is_chosen"]))
+    return spark.createDataFrame(rows, "forest string, candidate int, sample_share double, features_per_split int, min_leaf_size int, "
+                                       "honesty_share double, balance double, oob_error double, is_chosen boolean")
 
 
 def run_forest_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +141,7 @@ def run_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     units = study_forest_units(spark, data_dir)
     fy, _ = _tuned_regression(units, OUTCOME, KEY, "outcome")
-    scratch = os.path.join(default_output_root(spark), "models", new_run_id())
-    return forest.split_counts(fy, STUDY_FEATURES, scratch, max_depth=4)
+    return forest.split_counts(fy, STUDY_FEATURES, max_depth=4)
 
 
 def run_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:

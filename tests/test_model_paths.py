@@ -61,7 +61,7 @@ def effect_units(spark):
     ).checkpoint()
 
 
-SMALL_FOREST = forest.ForestSettings(n_pairs=1, trees_per_half=20, max_depth=6, min_leaf=10)
+SMALL_FOREST = forest.ForestSettings(n_trees=60, features_per_split=4, min_leaf=10)
 
 
 def test_regression_forest_beats_the_mean_out_of_bag(effect_units):
@@ -118,11 +118,11 @@ def test_tuning_records_follow_candidate_order_when_scored_concurrently():
         time.sleep(0.05 * (10 - s.min_leaf % 10))
         return {5: 2.0, 10: 1.0, 20: 1.0, 3: 4.0}[s.min_leaf]
 
-    chosen, records = forest.tune_forest(score)
-    assert [r["min_leaf"] for r in records] == [c["min_leaf"] for c in forest.TUNING_CANDIDATES]
+    chosen, records = forest.tune_forest(score, [{"min_leaf": n} for n in (5, 10, 20, 3)])
+    assert [r["min_leaf"] for r in records] == [5, 10, 20, 3]
     assert [r["oob_error"] for r in records] == [2.0, 1.0, 1.0, 4.0]
     assert [r["is_chosen"] for r in records] == [False, True, False, False]
-    assert chosen.min_leaf == 10 and chosen.trees_per_half == forest.DEFAULT_FOREST.trees_per_half
+    assert chosen.min_leaf == 10 and chosen.n_trees == forest.DEFAULT_FOREST.n_trees
 
 
 def test_smallest_draws_are_exactly_as_many_as_asked(spark):
