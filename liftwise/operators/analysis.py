@@ -130,8 +130,10 @@ def outcome_snapshot(growth: DataFrame, report_date: str | _dt.date) -> DataFram
     """
     day = _dt.date.fromisoformat(str(report_date))
     snap = growth.filter(F.col("full_date_pt") == F.lit(day)).distinct()
-    number = F.get_json_object("gtv_l28", "$.overall").try_cast("double")
-    value = F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
+    text = F.get_json_object("gtv_l28", "$.overall")
+    # A cast to double also reads hexadecimal numbers and type suffixes.
+    number = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+    value = F.when(F.abs(number) < F.lit(float("inf")), number)
     return snap.select(
         "user_id",
         F.col("is_mao").alias("reporting_is_mao"),

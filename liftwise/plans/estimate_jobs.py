@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwise.operators import effects, matching, prepare, propensity, sampling
+from liftwise.operators import balance, effects, matching, prepare, propensity, sampling
 from liftwise.session import ensure_checkpoint_dir
 from liftwise.sources.sinks import default_output_root, materialize, new_run_id, write_results
 from liftwise.sources.tables import STUDY_FEATURES, declared_schema, read_table
@@ -177,6 +177,16 @@ def run_balanced_propensity_scores(spark: SparkSession, data_dir: str) -> DataFr
     return balanced_study_scores(spark, data_dir)
 
 
+def run_covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the arms differ before adjustment, after weighting and after matching."""
+    scored, _ = study_scores(spark, data_dir)
+    scores = matching.balanced_scores(scored, KEY, TREATMENT).select(KEY, "balanced_score")
+    pairs = matching.caliper_match(scored.select(KEY, TREATMENT).join(scores, KEY).checkpoint(), "balanced_score", KEY, TREATMENT)
+    uses = pairs.select(F.explode(F.array("treated_id", "control_id")).alias(KEY)).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_pairs"))
+    units = effects.att_weights(scored, TREATMENT, "predicted_propensity").join(uses, KEY, "left").fillna(0, ["n_pairs"])
+    return balance.covariate_balance(units, STUDY_FEATURES)
+
+
 def run_ipw_study_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       project: str = "study_", n_replicates: int = 5) -> DataFrame:
     """Weighting study end to end; writes the score, bootstrap and matched tables of this run.

@@ -93,7 +93,8 @@ def run_base_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def run_subscription_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = snapshots.subscription_flags(_cohort(spark, data_dir), read_table(spark, data_dir, "subscriptions"))
+    units = _cohort(spark, data_dir).select("user_id", "created_at_pt").distinct()
+    df = snapshots.subscription_flags(units, read_table(spark, data_dir, "subscriptions"))
     return _stage(spark, df, "subscription_flags", out_dir)
 
 

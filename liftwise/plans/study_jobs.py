@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from liftwise.operators import analysis, cohort, deliveries, effects, prepare, p
 from liftwise.plans import estimate_jobs, forest_jobs
 from liftwise.plans.feature_jobs import REPORT_DATE, run_analysis_table
 from liftwise.session import ensure_checkpoint_dir
+from liftwise.sources.sinks import default_output_root, new_run_id, write_results
 from liftwise.sources.tables import BASKET_SUFFIX, read_table
 
 OUTCOME = "reporting_gtv_l28"
@@ -65,11 +68,15 @@ def run_incremental_spend_first_look(spark: SparkSession, data_dir: str) -> Data
     return att.crossJoin(naive).select("outcome", "n_treated", "n_control", "naive_difference", "att")
 
 
-def analysis_units(table: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Rows of the analysis table whose unit key is on one row and whose arm is 0 or 1, as a design matrix."""
+def analysis_units(table: DataFrame, features: list[str] | None = None, outcomes: tuple[str, ...] = (OUTCOME,)) -> DataFrame:
+    """Rows of the analysis table whose unit key is on one row and whose arm is 0 or 1, as a design matrix.
+
+    A key on several rows is dropped even if the rows are equal.
+    """
     keyed = table.withColumn("unit", unit_key_column()).drop("user_id", "created_at_pt")
-    sample = prepare.study_sample(keyed, "unit", "variant")
-    return prepare.design_matrix(sample, features or DEFAULT_FEATURES, "unit", "variant", [OUTCOME])
+    single = keyed.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n = 1")
+    sample = prepare.study_sample(keyed.join(single, "unit", "left_semi"), "unit", "variant")
+    return prepare.design_matrix(sample, features or DEFAULT_FEATURES, "unit", "variant", list(outcomes))
 
 
 def run_dr_effects_on_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +86,38 @@ def run_dr_effects_on_analysis_table(spark: SparkSession, data_dir: str) -> Data
     nuis = forest_jobs.fit_nuisance(units, key="unit")
     cate, _ = forest_jobs.fit_cate(nuis, key="unit")
     return forest_jobs.dr_effect_rows(cate, key="unit")
+
+
+def weighted_effects(design: DataFrame, outcomes: tuple[str, ...], n_replicates: int = 5, out_dir: str | None = None,
+                     project: str = "exposure_study_") -> DataFrame:
+    """Per outcome, the effect on the treated by weighting, beside the naive difference, with its bootstrap interval.
+
+    `design` has one row per `unit` with its `variant`, `features` and outcomes as
+    doubles; an outcome's missing values are left out of its row alone. Writes the
+    score table and the replicates.
+    """
+    split = prepare.holdout_split(design, "unit").checkpoint()
+    fit = estimate_jobs.fit_study_propensity(split, key="unit")
+    scored = effects.att_weights(propensity.score_propensity(fit.model, split), "variant", "predicted_propensity").checkpoint()
+    replicates = estimate_jobs.bootstrap_replicates(split, n_replicates, outcomes=outcomes, key="unit")
+    root = out_dir or os.path.join(default_output_root(design.sparkSession), "results")
+    write_results({"scores": scored.select("unit", "variant", *outcomes, "predicted_propensity", "att_weight"), "replicates": replicates},
+                  root, project, new_run_id())
+    naive = None
+    for outcome in outcomes:
+        row = effects.arm_outcome_summary(scored.filter(F.col(outcome).isNotNull()), outcome, "variant")
+        row = row.select(F.lit(outcome).alias("outcome"), "naive_difference")
+        naive = row if naive is None else naive.unionByName(row)
+    spread = replicates.groupBy("outcome").agg(F.stddev_samp("att").alias("att_std_err"), F.percentile("att", 0.025).alias("lower"),
+                                               F.percentile("att", 0.975).alias("upper"))
+    att = effects.ipw_att(scored, list(outcomes), "variant", "predicted_propensity")
+    pooled = effects.pooled_weighted_mean(scored, list(outcomes), "att_weight").select("outcome", "pooled_mean")
+    return att.join(naive, "outcome").join(pooled, "outcome").join(spread, "outcome").select(
+        "outcome", "n_treated", "n_control", "naive_difference", "pooled_mean", "att", "att_std_err", "lower", "upper")
+
+
+def run_ipw_effects_on_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What exposure changed in 28-day spend and in monthly activity, from the raw tables."""
+    ensure_checkpoint_dir(spark)
+    table = run_analysis_table(spark, data_dir).withColumn("reporting_is_mao", F.col("reporting_is_mao").cast("double"))
+    return weighted_effects(analysis_units(table, outcomes=(OUTCOME, "reporting_is_mao")), (OUTCOME, "reporting_is_mao"))
