@@ -3,17 +3,21 @@
 A document's set holds its distinct word shingles. Two small collections of
 `BANDS` bands of `ROWS` minhashes each are enough for `BANDS` squared table
 keys: each key joins a band of the first collection with one of the second, so
-it stands for twice the rows at a root of the hashing.
+it stands for twice the rows at a root of the hashing. Only bands that several
+documents hold are combined, as no key of another band can be shared.
 
 Documents that share a key also share the smallest id with that key, its pivot.
-All documents of a pivot are then compared on their full sets, in blocks of
-bounded size, and only links that join groups are passed on.
+Minhashes tell roughly how alike two documents are. Those far from their pivot
+leave it and choose another one among themselves, so that documents that met by
+accident don't hide each other's copies. All documents near a pivot are then
+compared on their full sets, in blocks of bounded size, and only links that
+join groups are passed on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,10 @@ from liftwise.llm.components import components
 from liftwise.llm.stages import stored
 
 BANDS, ROWS = 12, 3
+# Shares of equal minhashes. Documents alike to 80% agree in `FAR` or more of them but for one pair in a thousand. If one of
+# them agrees with a pivot in `FAR`, the other does in `NEAR` = 2 * `FAR` - 1, as places that differ add up at most.
+FAR, NEAR = 0.65, 0.3
+PIVOT_ROUNDS = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 / golden ratio
 _FACTORS = np.random.default_rng(1).integers(0, 2**63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -63,7 +71,8 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(_mixed(joined))
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
+def _bands(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The bands of both collections, and one byte of each minhash."""
     least = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 4096):
         least = np.minimum(least, (shingles[i : i + 4096, None] * _FACTORS).min(axis=0))
@@ -71,24 +80,66 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     band = rows[:, 0]
     for i in range(1, ROWS):
         band = _mixed(band) + rows[:, i]
-    return _mixed(band).view(np.int64)
+    return _mixed(band).view(np.int64), rows.astype(np.uint8).tobytes()
 
 
 def sketches(docs: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
-    """Per row: `id`, `n_shingles`, `print` (equal for equal sets), and the bands of both collections, `left` and `right`."""
+    """Per row: `id`, `n_shingles`, `print` (equal for equal sets), `bands` (first one collection's, then the other's) and `minhashes`."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text, width) for text in batch.column(1).to_pylist()]
-            bands = [_bands(s).tolist() if len(s) else [] for s in sets]
+            found = [_bands(s) if len(s) else (np.empty(0, np.int64), b"") for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([b[:BANDS] for b in bands], pa.list_(pa.int64())), pa.array([b[BANDS:] for b in bands], pa.list_(pa.int64())),
-            ], ["id", "n_shingles", "print", "left", "right"])
+                pa.array([bands for bands, _ in found], pa.list_(pa.int64())), pa.array([m for _, m in found], pa.binary()),
+            ], ["id", "n_shingles", "print", "bands", "minhashes"])
 
     return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(
-        sketch, "id long, n_shingles long, print binary, left array<long>, right array<long>")
+        sketch, "id long, n_shingles long, print binary, bands array<long>, minhashes binary")
+
+
+def _table_keys(alike: DataFrame) -> DataFrame:
+    """`id` and `key` for all pairs of a band of the first collection with one of the second that other documents hold too."""
+    bands = alike.select("id", F.posexplode("bands").alias("place", "band")).select(
+        "id", "band", (F.col("place") < BANDS).alias("first")).repartition("band")
+    held = bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("band")
+    own = bands.join(held, "band").groupBy("id").agg(
+        F.collect_list(F.when(F.col("first"), F.col("band"))).alias("left"), F.collect_list(F.when(~F.col("first"), F.col("band"))).alias("right"))
+    pairs = F.flatten(F.transform("left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))
+    return own.select("id", F.explode(pairs).alias("key"))
+
+
+def _agreement(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for i in (2, 3))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array((a == b).mean(axis=1), pa.float64())], ["pivot", "id", "agree"])
+
+
+def _pivot_members(alike: DataFrame) -> DataFrame:
+    """`pivot` and `id` of the documents to compare with each other, the pivots themselves included.
+
+    What is left after `PIVOT_ROUNDS` choices of pivots stays together, far or near.
+    """
+    keys, found = stored(_table_keys(alike), "keys"), []
+    pivot_hashes = alike.select(F.col("id").alias("pivot"), F.col("minhashes").alias("of_pivot"))
+    for turn in range(PIVOT_ROUNDS + 1):
+        dealt = keys.repartition("key")
+        pivots = dealt.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("other")).filter("pivot < other").select("key", "pivot")
+        met = dealt.join(pivots, "key").filter("pivot < id")
+        pairs = met.select("pivot", "id").distinct()
+        if turn == PIVOT_ROUNDS:
+            found.append(stored(pairs, "members"))
+            break
+        judged = stored(pairs.join(alike.select("id", "minhashes"), "id").join(pivot_hashes, "pivot").select(
+            "pivot", "id", "minhashes", "of_pivot").mapInArrow(_agreement, "pivot long, id long, agree double"), "agreement")
+        found.append(judged.filter(F.col("agree") >= NEAR).select("pivot", "id"))
+        keys = stored(met.join(judged.filter(F.col("agree") < FAR), ["pivot", "id"]).select("id", "key"), "keys")
+        if keys.isEmpty():
+            break
+    others = reduce(DataFrame.unionByName, found).distinct()
+    return others.unionByName(others.select("pivot", F.col("pivot").alias("id")).distinct())
 
 
 def block_links(ids: list[int], queries: list[bool], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -157,15 +208,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     id are one document.
     """
     rows = stored(sketches(docs, width, id_column, text_column), "sketches")
-    alike = rows.filter("n_shingles > 0 and id is not null").groupBy("print").agg(
-        F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"))
-    pairs = F.flatten(F.transform("left", lambda a, i: F.transform("right", lambda b, j: F.xxhash64(a, b, i * BANDS + j))))
-    # Dealt out by key once, for both the pivots and their members.
-    keys = alike.select("id", F.explode(pairs).alias("key")).repartition("key")
-    pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("other")).filter("pivot < other").select("key", "pivot")
-    # Copies share some 36 keys; who shares just one with a pivot met it by accident.
-    shared = keys.join(pivots, "key").groupBy("pivot", "id").count()
-    members = stored(shared.filter("count > 1").select("pivot", "id"), "members")
+    alike = stored(rows.filter("n_shingles > 0 and id is not null").groupBy("print").agg(
+        F.min_by(F.struct("id", "bands", "minhashes"), "id").alias("one")).select("print", "one.*"), "distinct")
+    members = stored(_pivot_members(alike), "members")
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))

@@ -112,26 +112,31 @@ def fit_groups(features: DataFrame, groups: list[str], spread: dict[str, float],
 
 
 def outliers(statistics: DataFrame, lang_column: str = "lang", source_column: str = "source", max_distance: float = 8.0,
-             least_documents: int = 100) -> DataFrame:
+             least_documents: int = 100, fit_on: DataFrame | None = None) -> DataFrame:
     """`statistics` (see `text_statistics`) with `distance` and `outlier`.
 
     Sources with fewer than `least_documents` documents in a language are judged
     together, and languages with fewer as one group. A text without words has no
     distance and is an outlier. Missing languages and sources are groups too.
+    `fit_on` are stored statistics of the same texts, where `statistics` are costly to keep.
     """
-    known = statistics.filter("n_words > 0")
+    fit_on = statistics if fit_on is None else fit_on
+    known = fit_on.filter("n_words > 0")
     lang, source = (F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in (lang_column, source_column))
     sizes = known.groupBy(lang.alias("_lang"), source.alias("_source")).count()
     sizes = sizes.withColumn("_own", F.when(F.col("count") >= least_documents, F.concat(F.lit("s"), "_source")).otherwise("rest"))
     of_lang = sizes.filter("_own = 'rest'").groupBy("_lang").agg((F.sum("count") >= least_documents).alias("_enough"))
     named = stored(sizes.join(of_lang, "_lang", "left").select("_lang", "_source", F.when(
         (F.col("_own") != "rest") | F.col("_enough"), F.to_json(F.array("_lang", "_own"))).otherwise("rest").alias("_group")), "groups")
-    keyed = statistics.withColumns({"_lang": lang, "_source": source}).join(named, ["_lang", "_source"], "left")
-    keyed = keyed.withColumns({f"_{k}": F.when(F.col("n_words") > 0, f()) for k, f in FEATURES.items()})
+
+    def with_features(table: DataFrame) -> DataFrame:
+        keyed = table.withColumns({"_lang": lang, "_source": source}).join(named, ["_lang", "_source"], "left")
+        return keyed.withColumns({f"_{k}": F.when(F.col("n_words") > 0, f()) for k, f in FEATURES.items()})
+
     spread = {f"_{k}": v for k, v in USUAL_SPREAD.items()}
-    estimates = fit_groups(keyed.filter("n_words > 0").select("_group", *spread), ["_group"], spread)
+    estimates = fit_groups(with_features(fit_on).filter("n_words > 0").select("_group", *spread), ["_group"], spread)
     distance = F.sqrt(_squared_distance(list(spread)))
-    judged = keyed.join(estimates, "_group", "left").withColumn("_distance", distance)
+    judged = with_features(statistics).join(estimates, "_group", "left").withColumn("_distance", distance)
     return judged.select(*[F.col(f"`{c}`") for c in statistics.columns], F.col("_distance").alias("distance"),
                          F.coalesce(F.col("_distance") > max_distance, F.lit(True)).alias("outlier"))
 
@@ -150,6 +155,9 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", **options) -> Dat
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """`docs` without those that fail the base rules or are outliers; columns as they were."""
-    judged = outliers(stored(text_statistics(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-                                                         "text", "lang", "source"), keep=["document", "lang", "source"]), "statistics"), **options)
+    # The texts are read twice, so that no copy of them is stored beside their statistics.
+    basis = stored(text_statistics(docs.select("text", "lang", "source"), keep=["lang", "source"]), "statistics")
+    whole = text_statistics(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text", "lang", "source"),
+                            keep=["document", "lang", "source"])
+    judged = outliers(whole, fit_on=basis, **options)
     return judged.filter(~base_failed() & ~F.col("outlier")).select("document.*")

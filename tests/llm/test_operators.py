@@ -84,6 +84,19 @@ def test_near_copies_match_brute_force(spark, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
 
 
+def test_near_copies_stay_linked_among_documents_that_share_single_keys(spark):
+    draw = random.Random(5)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(1500)]
+    shingles = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    hashes = np.concatenate([near_copies.shingle_set(s, 2) for s in shingles])
+    least = (hashes[:, None] * near_copies._FACTORS).argmin(axis=0).reshape(2, near_copies.BANDS, near_copies.ROWS)
+    # Each short text holds what decides one band of either collection, and has a smaller id than the copies.
+    texts = [" ".join(shingles[i] for i in [*a, *b]) for a in least[0] for b in least[1]]
+    copies = [" ".join(words), " ".join(words[:700] + ["other"] + words[701:])]
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found}[len(texts) + 1] == len(texts)
+
+
 def test_near_copies_of_odd_rows(docs, empty):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copies(docs, 2).collect()}
     assert found[2] == (5, 1) and found[8][1] == 7 and found[10] == (1, 9)
