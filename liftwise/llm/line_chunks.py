@@ -3,14 +3,17 @@
 A passage of several lines repeats where its pairs of neighbouring lines do, so
 all pairs are compared, whatever surrounds them, and no choice of chunk ends can
 miss one. Long lines count alone too. Passages whose digests repeat are compared
-byte by byte, and the lines of all but the first occurrence, by document id and
-place, are removed. Each removed line thus has an equal one that stays.
+byte by byte, and all but the first occurrence, by document id and place, may
+go. The lines of a first occurrence always stay, so each repeated passage remains
+whole somewhere. Lines go where enough words do in a row: closing brackets and
+the like are no repeated passage.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from liftwise.llm.stages import stored
 
-LONG_LINE_WORDS = 50
+LONG_LINE_WORDS, LEAST_WORDS = 50, 10
 _NEXT_LINE = re.compile(r"\n(?=[^\S\n]*\S)")
 
 
@@ -34,8 +37,8 @@ def passages(text: str | None) -> list[dict[str, int | str]]:
     alone = [len(line.split()) >= LONG_LINE_WORDS for line in lines]
     found = [(i, i, line) for i, line in enumerate(lines) if alone[i]]
     found += [(i, i + 1, lines[i] + lines[i + 1]) for i in range(len(lines) - 1) if lines[i].strip() and not (alone[i] and alone[i + 1])]
-    # A text's last line has no closing newline, so bodies are compared without theirs.
-    return [{"first": a, "last": b, "body": body.rstrip()} for a, b, body in found]
+    # A text's last line has no closing newline, so bodies are compared without closing newlines.
+    return [{"first": a, "last": b, "body": body.rstrip("\n")} for a, b, body in found]
 
 
 def _passage_rows(texts: DataFrame) -> DataFrame:
@@ -52,20 +55,33 @@ def _passage_rows(texts: DataFrame) -> DataFrame:
     return rows.select(F.md5("body").alias("digest"), "body", F.struct("id", "version", "first", "last").alias("at"))
 
 
-def _with_lines(texts: DataFrame) -> DataFrame:
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = pa.array([line_chunks(t) for t in batch.column(2).to_pylist()], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], lines], ["id", "version", "chunks"])
+def without_lines(text: str | None, places: list[int]) -> tuple[str, int, int]:
+    """The text without the lines at `places` that hold `LEAST_WORDS` words or more in a row, its number of lines, and of those removed."""
+    lines, chosen = line_chunks(text), set(places)
+    kept, removed = [], 0
+    for goes, run in groupby(range(len(lines)), chosen.__contains__):
+        run = [lines[i] for i in run]
+        if goes and sum(len(line.split()) for line in run) >= LEAST_WORDS:
+            removed += len(run)
+        else:
+            kept += run
+    return "".join(kept), len(lines), removed
+
 
-    return texts.mapInArrow(cut, "id long, version long, chunks array<string>")
+def _rebuilt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [without_lines(t, p or []) for t, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array([f[0] for f in found], pa.string()), *(pa.array([f[i] for f in found], pa.int32()) for i in (1, 2)),
+        ], ["id", "text", "n_chunks", "n_removed"])
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's id, its text without lines of passages that occur earlier, `n_chunks` (lines that aren't blank) and `n_removed`.
 
     A passage has several lines, or one line with at least `LONG_LINE_WORDS`
-    words. A missing text becomes an empty one.
+    words, and goes with `LEAST_WORDS` words or more. Each repeated
+    passage stays whole where it comes first. A missing text becomes an empty one.
     """
     # `version` tells texts apart that share an id.
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
@@ -73,13 +89,11 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
     repeated = rows.groupBy("digest").agg(F.min("at").alias("a"), F.max("at").alias("b")).filter("a != b").select("digest")
     candidates = stored(rows.join(stored(repeated, "digests"), "digest"), "chunks")
     first = candidates.groupBy("digest", "body").agg(F.min("at").alias("earliest"))
-    copies = candidates.join(first, ["digest", "body"]).filter("at != earliest").select("at.*")
-    removed = copies.select("id", "version", F.explode(F.sequence("first", "last")).alias("place")).groupBy("id", "version").agg(
-        F.collect_set("place").alias("removed"))
-    documents = _with_lines(texts)
-    same = [documents["id"].eqNullSafe(removed["id"]), documents["version"] == removed["version"]]
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.filter("chunks", lambda chunk, i: ~F.array_contains(gone, i))
-    return documents.join(removed, same, "left").select(
-        documents["id"].alias(id_column), F.array_join(kept, "").alias(text_column),
-        F.size("chunks").alias("n_chunks"), F.size(gone).alias("n_removed"))
+    places = candidates.join(first, ["digest", "body"]).select("at.*", (F.col("at") == F.col("earliest")).alias("stays"))
+    lines = places.select("id", "version", F.explode(F.sequence("first", "last")).alias("place"), "stays").groupBy(
+        "id", "version", "place").agg(F.max("stays").alias("stays"))
+    removed = lines.filter("not stays").groupBy("id", "version").agg(F.collect_list("place").alias("removed"))
+    same = [texts["id"].eqNullSafe(removed["id"]), texts["version"] == removed["version"]]
+    return texts.join(removed, same, "left").select(texts["id"], "text", "removed").mapInArrow(
+        _rebuilt, "id long, text string, n_chunks int, n_removed int").select(
+        F.col("id").alias(id_column), F.col("text").alias(text_column), "n_chunks", "n_removed")

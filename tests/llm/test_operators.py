@@ -214,11 +214,48 @@ def test_all_lines_of_short_repeated_passages_go(spark):
 
 def test_passages_repeat_across_the_end_of_a_text(spark):
     long = " ".join(f"word{i}" for i in range(60))
-    rows = [(1, f"Start.\n{long}"), (2, f"{long}\nMiddle."), (3, "One line.\nTwo lines."), (4, "One line.\nTwo lines.\n\nMore.")]
+    pair = "One line has five words.\nTwo lines have ten words."
+    rows = [(1, f"Start.\n{long}"), (2, f"{long}\nMiddle."), (3, pair), (4, f"{pair}\n\nMore.")]
     found = line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "Middle.", 3: rows[2][1], 4: "More."}
 
 
+def test_repeated_passages_match_brute_force_and_stay_whole_somewhere(spark):
+    # Made up for the test: few different lines, so that passages overlap in all ways.
+    draw = random.Random(7)
+    kinds = [f"Line {i} " + "and more " * (i % 4) + "}" for i in range(25)]
+    pages = [[draw.choice(kinds) for _ in range(draw.randint(0, 9))] for _ in range(150)]
+    seen, goes = {}, set()
+    for page, lines in enumerate(pages):
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen:
+                goes |= {(page, i), (page, i + 1)}
+            seen.setdefault(pair, []).append((page, i))
+    stays = {(page, i + j) for (page, i), *more in seen.values() if more for j in (0, 1)}
+    expected = {}
+    for page, lines in enumerate(pages):
+        kept, run = [], []
+        for i, line in enumerate([*lines, None]):
+            if (page, i) in goes - stays:
+                run.append(line)
+                continue
+            kept += run if len(" ".join(run).split()) < line_chunks.LEAST_WORDS else []
+            run = []
+            kept += [line] if line else []
+        expected[page] = kept
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(pages)], "doc_id long, text string")
+    found = {r.doc_id: r.text.rstrip("\n").split("\n") if r.text else [] for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert found == expected and found != dict(enumerate(pages))
+    assert {pair for pair, places in seen.items() if len(places) > 1} <= {pair for lines in found.values() for pair in zip(lines, lines[1:])}
+
+
+def test_closing_lines_of_different_functions_stay(spark):
+    # Made up for the test.
+    rows = [(i, f"int f{i}() {{\n  if (x) {{\n    return {i};\n  }}\n}}") for i in range(3)]
+    found = line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == rows
+
+
 def test_licenses_are_found_anywhere(spark, empty):
     filler = " ".join(f"the terms of use {i} under the" for i in range(200))
     rows = [(i, f"{filler[: 37 * i]} {notice.upper()} {filler[: 11 * i]}") for i, notice in enumerate(licenses.NOTICES.values())]
