@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions import days_between, extract_metric, shift_days
 from liftwise.operators.cohort import UNIT_KEY, prior_day_snapshot, prune_to_dates, t0_date_span
-from liftwise.operators.deliveries import delivery_history, delivery_summaries, with_reorder_gaps
+from liftwise.operators.deliveries import delivery_history, delivery_summaries
 from liftwise.operators.snapshots import ACTIVATION_STRINGS, collapse_activation, subscription_flags
 from liftwise.operators.visits import visit_lookback_rows, visit_summaries
 from liftwise.session import ensure_checkpoint_dir
@@ -74,7 +74,7 @@ def shopping_features(cohort: DataFrame, visits: DataFrame, deliveries: DataFram
     the joins are one-to-one on the unit key.
     """
     v = visit_summaries(visit_lookback_rows(cohort, visits))
-    d = delivery_summaries(with_reorder_gaps(delivery_history(cohort, deliveries, since)))
+    d = delivery_summaries(delivery_history(cohort, deliveries, since))
     d = d.withColumn(
         "_has_recent", F.col("n_deliveries_l28") > 0
     )

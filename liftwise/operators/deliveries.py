@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.functions import days_between, safe_ratio, shift_days
@@ -76,41 +76,56 @@ def with_reorder_gaps(history: DataFrame) -> DataFrame:
     return h.withColumn("days_between_reorder", gap).drop("_day", "_first_in_day", "_prev_day")
 
 
-def _summary(rows: DataFrame, cond, suffix: str) -> list:
-    """The seven delivery measures over rows where `cond` holds (all rows when cond is None)."""
+def delivery_days(history: DataFrame) -> DataFrame:
+    """The history summed up per unit and delivery day: one row each, with sums over all its deliveries and over recent ones (`_l28`).
+
+    `gap` is the least `days_between_reorder` (see `with_reorder_gaps`) among the
+    day's deliveries. The first of a day has the distance to the unit's previous
+    day; all others have 0. It is recent only if all are.
+    """
+    recent, kind = F.col("l28"), F.col("delivery_type")
+    sums = []
+    for suffix, chosen in (("", F.lit(True)), ("_l28", recent)):
+        sums += [
+            F.count(F.when(chosen, 1)).alias("n" + suffix),
+            *[F.sum(F.when(chosen, F.col(c))).alias(c + suffix) for c in AMOUNTS],
+            F.count(F.when(chosen & (F.col("tip_amt_usd") == 0), 1)).alias("n_tips" + suffix),
+        ]
+    days = history.groupBy(*UNIT_KEY, F.to_date("delivery_created_date_time_pt").alias("day")).agg(
+        *sums, F.count(F.when(recent & kind.isin(*FAST_DELIVERY_TYPES), 1)).alias("n_fast"),
+        F.count(F.when(recent & (kind == "pickup"), 1)).alias("n_pickup"))
+    since_last = F.datediff("day", F.lag("day").over(Window.partitionBy(*UNIT_KEY).orderBy("day")))
+    return days.withColumn("gap", F.when(F.col("n") > 1, 0).otherwise(since_last)).withColumn(
+        "gap_l28", F.when(F.col("n_l28") == F.col("n"), F.col("gap")).when(F.col("n_l28") > 0, 0))
 
-    def pick(c):
-        return F.col(c) if cond is None else F.when(cond, F.col(c))
 
-    t0 = F.col("created_at_pt")
-    recency = days_between("delivery_created_date_time_pt", t0)
-    tip, initial = F.sum(pick("tip_amt_usd")), F.sum(pick("initial_tip_amt_usd"))
-    selected = F.lit(True) if cond is None else cond
+def _summary(suffix: str) -> list[Column]:
+    """The seven delivery measures from `delivery_days`, over all deliveries or recent ones."""
+
+    def total(column: str) -> Column:
+        return F.sum(column + suffix).cast("decimal(22,2)")
+
+    tip = total("tip_amt_usd")
     return [
-        F.min(recency if cond is None else F.when(cond, recency)).alias("days_since_last_completed_order" + suffix),
-        F.count(F.when(selected, F.lit(1))).alias("n_deliveries" + suffix),
-        F.min(pick("days_between_reorder")).alias("min_days_between_reorder" + suffix),
-        F.sum(pick("order_delivery_gmv_amt_usd")).alias("gmv" + suffix),
+        F.min(F.when(F.col("n" + suffix) > 0, days_between("day", "created_at_pt"))).alias("days_since_last_completed_order" + suffix),
+        F.sum("n" + suffix).alias("n_deliveries" + suffix),
+        F.min("gap" + suffix).alias("min_days_between_reorder" + suffix),
+        total("order_delivery_gmv_amt_usd").alias("gmv" + suffix),
         tip.alias("tip" + suffix),
-        safe_ratio(tip, initial).alias("avg_change_tip_pct" + suffix),
-        F.count(F.when(selected & (F.col("tip_amt_usd") == 0), F.lit(1))).alias("n_tips" + suffix),
+        safe_ratio(tip, total("initial_tip_amt_usd")).alias("avg_change_tip_pct" + suffix),
+        F.sum("n_tips" + suffix).alias("n_tips" + suffix),
     ]
 
 
-def delivery_summaries(history_with_gaps: DataFrame) -> DataFrame:
-    """Whole-history and recent measures in one aggregation pass, one row per unit.
+def delivery_summaries(history: DataFrame) -> DataFrame:
+    """Whole-history and recent measures, one row per unit, from one pass over the history.
 
     Gaps come from the whole history, so a recent gap may reach back before
     the recent window. Fast and pickup counts are NULL when none qualify.
     """
-    l28 = F.col("l28")
-    ty = F.col("delivery_type")
-    return history_with_gaps.groupBy(*UNIT_KEY).agg(
-        *_summary(history_with_gaps, None, ""),
-        *_summary(history_with_gaps, l28, "_l28"),
-        F.sum(F.when(l28 & ty.isin(*FAST_DELIVERY_TYPES), F.lit(1).cast("bigint"))).alias("n_fast_delivery_l28"),
-        F.sum(F.when(l28 & (ty == F.lit("pickup")), F.lit(1).cast("bigint"))).alias("n_pickup_l28"),
-    )
+    return delivery_days(history).groupBy(*UNIT_KEY).agg(
+        *_summary(""), *_summary("_l28"),
+        F.nullif(F.sum("n_fast"), F.lit(0)).alias("n_fast_delivery_l28"), F.nullif(F.sum("n_pickup"), F.lit(0)).alias("n_pickup_l28"))
 
 
 DELIVERY_FEATURE_COLUMNS = [
@@ -126,13 +141,13 @@ RECENT_DELIVERY_FEATURE_COLUMNS = [
 
 def delivery_features(cohort: DataFrame, deliveries: DataFrame, since: str = "2019-01-01") -> DataFrame:
     """Count, recency, least reorder gap, spend, tips and tip change over the completed history."""
-    hist = with_reorder_gaps(delivery_history(cohort, deliveries, since))
+    hist = delivery_history(cohort, deliveries, since)
     return delivery_summaries(hist).select(*DELIVERY_FEATURE_COLUMNS)
 
 
 def recent_delivery_features(cohort: DataFrame, deliveries: DataFrame, since: str = "2019-01-01") -> DataFrame:
     """The same measures over the last 28 days, plus fast and pickup counts; units with recent rows only."""
-    hist = with_reorder_gaps(delivery_history(cohort, deliveries, since))
+    hist = delivery_history(cohort, deliveries, since)
     return (
         delivery_summaries(hist)
         .filter(F.col("n_deliveries_l28") > 0)

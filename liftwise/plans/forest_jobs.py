@@ -13,23 +13,45 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftwise.operators import effects, forest, prepare
 from liftwise.session import ensure_checkpoint_dir
 from liftwise.sources.sinks import default_output_root, materialize, new_run_id, write_results
-from liftwise.sources.tables import STUDY_FEATURES, read_csv, read_table
+from liftwise.sources.tables import STUDY_FEATURES, read_checked_csv, read_csv, read_table
 
 OUTCOME = "reporting_gtv_l28"
 KEY = "unit_id"
 TREATMENT = "variant"
 
 
+# The columns of an analysis table that this library exports as CSV.
+EXPORT = "unit_key string, " + ", ".join(f"{name} double" for name in [*STUDY_FEATURES, OUTCOME]) + f", {TREATMENT} int"
+
+
+class BrokenExport(ValueError):
+    """An exported table has lines that don't fit its columns."""
+
+
+def has_export_header(spark: SparkSession, path: str) -> bool:
+    return spark.read.option("header", True).csv(path).columns == StructType.fromDDL(EXPORT).names
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """An exported CSV table with the types it was written with; fails if a line is broken, so that no unit is lost unseen."""
+    rows, broken = read_checked_csv(spark, path, EXPORT)
+    lines = [r.line for r in broken.limit(3).collect()]
+    if lines:
+        raise BrokenExport(f"{path} has lines that don't fit its columns, such as {lines}")
+    return rows
+
+
 def load_analysis_export(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Read an exported analysis table (CSV with a header, or Parquet); features are columns 2 to 27.
 
     The key is column 1, whatever its name; it is called `unit_id` from here on.
     """
-    df = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    df = (read_export if has_export_header(spark, path) else read_csv)(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     return df.withColumnRenamed(df.columns[0], KEY), df.columns[1:27]
 
 

@@ -12,7 +12,7 @@ from liftwise.plans import estimate_jobs, forest_jobs
 from liftwise.plans.feature_jobs import REPORT_DATE, run_analysis_table
 from liftwise.session import ensure_checkpoint_dir
 from liftwise.sources.sinks import default_output_root, new_run_id, write_results
-from liftwise.sources.tables import BASKET_SUFFIX, read_table
+from liftwise.sources.tables import BASKET_SUFFIX, STUDY_FEATURES, read_table
 
 OUTCOME = "reporting_gtv_l28"
 
@@ -121,3 +121,33 @@ def run_ipw_effects_on_analysis_table(spark: SparkSession, data_dir: str) -> Dat
     ensure_checkpoint_dir(spark)
     table = run_analysis_table(spark, data_dir).withColumn("reporting_is_mao", F.col("reporting_is_mao").cast("double"))
     return weighted_effects(analysis_units(table, outcomes=(OUTCOME, "reporting_is_mao")), (OUTCOME, "reporting_is_mao"))
+
+
+def export_units(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An analysis table's units as (rows to export, dropped units with `n_rows` and `reason`).
+
+    Exported rows have the columns of `forest_jobs.EXPORT`: numbers as doubles,
+    true as 1, false as 0, and missing values as they are. A unit goes if it is on
+    several rows, equal or not, if its arm isn't 0 or 1, or if its user or time is missing.
+    """
+    key = F.concat("user_id", F.lit("_"), F.date_format("created_at_pt", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("unit_key")
+    values = [F.col(name).cast("double").alias(name) for name in [*STUDY_FEATURES, OUTCOME]]
+    units = table.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"), F.first(F.struct(*values, F.col("variant").cast("int").alias("variant"))).alias("row"))
+    reason = F.when(F.col("unit_key").isNull(), "no user or time").when(F.col("n_rows") > 1, "unit on several rows").when(
+        ~F.coalesce(F.col("row.variant").isin(0, 1), F.lit(False)), "treatment not 0/1")
+    units = units.withColumn("reason", reason).checkpoint()
+    return units.filter("reason is null").select("unit_key", "row.*"), units.filter("reason is not null").select("unit_key", "n_rows", "reason")
+
+
+def run_forest_study_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the analysis table as CSV, where the forest study can start, and load it back.
+
+    The dropped units are stored beside it, with the reason.
+    """
+    ensure_checkpoint_dir(spark)
+    rows, dropped = export_units(run_analysis_table(spark, data_dir))
+    root, run = out_dir or os.path.join(default_output_root(spark), "exports"), new_run_id()
+    write_results({"dropped_units": dropped}, root, "forest_study_", run)
+    path = os.path.join(root, f"forest_study_units_{run}.csv")
+    rows.write.option("header", True).csv(path)
+    return forest_jobs.read_export(spark, path)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 # The fourteen growth metrics held as JSON objects with the value at key "overall".
 GROWTH_METRICS = [
@@ -136,3 +137,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
+
+
+def read_checked_csv(spark: SparkSession, path: str, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
+    """A CSV table with a header row as (rows, broken lines).
+
+    An empty field is NULL, and the text NaN is not. The header has to hold the
+    schema's names in order, or reading fails. Lines with a value of another
+    type, or with too few or too many fields, are broken: they come back as
+    `line`, as they stand in the file.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = [f.name for f in fields]
+    header = spark.read.option("header", True).csv(path).columns
+    if header != names:
+        raise SchemaMismatch(f"{path}: the header is {header}, not {names}")
+    parsed = spark.read.option("header", True).option("columnNameOfCorruptRecord", "_line").schema(
+        StructType([*fields, StructField("_line", StringType())])).csv(path)
+    # Spark finds broken lines only where it parses all columns.
+    parsed = parsed.select(F.struct(*names).alias("row"), "_line").checkpoint()
+    return parsed.filter("_line is null").select("row.*"), parsed.filter("_line is not null").select(F.col("_line").alias("line"))
