@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwise.functions import extract_metric, hours_between, keyed_uniform
-from liftwise.operators import deliveries, effects, forest, matching, prepare, visits
+from liftwise.operators import deliveries, effects, forest, matching, prepare, ranking, visits
 from liftwise.operators.cohort import distinct_cohort
 
 T0 = dt.datetime(2022, 9, 15, 0, 0)
@@ -229,3 +229,11 @@ def test_distinct_cohort_counts_repeats_once(spark):
     df = spark.createDataFrame([(1, 1, T0, None), (1, 1, T0, None)],
                                "user_id bigint, variant int, created_at_pt timestamp_ntz, wk_ref date")
     assert distinct_cohort(df).count() == 1
+
+
+def test_ranks_are_exact_where_all_scores_are_equal(spark):
+    rows = spark.range(5000).select(F.lit(7).alias("score"), (F.col("id") * 7919 % 5000).alias("key"), F.lit(1).alias("one"))
+    ranges = ranking.in_ranges(rows, ["score", "key"], rows_per_part=600).groupBy("_part").count().collect()
+    assert len(ranges) > 5 and max(r["count"] for r in ranges) < 1500
+    ranked = ranking.running_total(rows, ["score", "key"], "one", out="rank", rows_per_part=600)
+    assert ranked.filter("rank = key + 1").count() == 5000
