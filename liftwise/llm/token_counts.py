@@ -7,14 +7,18 @@ token ends at the next byte. Each transition carries by how many tokens the
 word's encoding grows or shrinks. States and transitions are compiled when first
 met and kept for the worker's next batches.
 
-Texts are cut into chunks that start with a word, so each chunk's state map is
-the same for every state before it, and composing the maps is a sum over chunks.
-All chunks of a batch advance together, one byte a step.
+Texts are cut into chunks of equal size, and all chunks advance together, one byte
+a step. A chunk maps the state before it to the state after it and a count. Few of
+a map's entries matter, so a chunk is first read from the initial state, and read
+again from the state that the chunk before it leaves, until both readings meet:
+at the next word, or sooner. Where a chunk's last state changes by this, so does
+the first state of the next one, and the scan goes on from there.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -24,7 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES, EDGE = 2048, 0x110000  # EDGE parts texts; no character has this number
+CHUNK_BYTES, TOGETHER = 128, 1 << 20  # texts are counted in groups of about so many characters
+BETWEEN_WORDS = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+EDGE = 0x110000  # parts texts; no character has this number
 OTHER, LETTER, NUMBER, SPACE_LIKE, SPACE, TEXT_EDGE = range(6)
 WHITE_SPACE = [*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -56,9 +62,9 @@ def word_starts(points: np.ndarray) -> np.ndarray:
 
 
 class TokenCounter:
-    """Counts the tokens of texts; `max_states` bounds the transducer between batches."""
+    """Counts the tokens of texts; `max_states` bounds the transducer between groups of texts."""
 
-    def __init__(self, definition: str, max_states: int = 150_000):
+    def __init__(self, definition: str, max_states: int = 120_000):
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_str(definition).model
@@ -84,7 +90,7 @@ class TokenCounter:
         """Whether BPE leaves the two tokens side by side."""
         key = (last, token)
         if key not in self._fits:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) > 200_000:
                 self._fits.clear()
             self._fits[key] = [t.value for t in self._model.tokenize(last + token)] == ([last, token] if last else [token])
         return self._fits[key]
@@ -105,7 +111,7 @@ class TokenCounter:
         if self._columns[byte] < 0:
             self._columns[byte] = self._columns.max() + 1
         if number >= rows or self._columns[byte] >= columns:
-            more = ((0, rows if number >= rows else 0), (0, 32 if self._columns[byte] >= columns else 0))
+            more = ((0, rows // 2 if number >= rows else 0), (0, 32 if self._columns[byte] >= columns else 0))
             self._next, self._grown = np.pad(self._next, more, constant_values=-1), np.pad(self._grown, more)
         self._next[state, self._columns[byte]], self._grown[state, self._columns[byte]] = number, grown
 
@@ -122,17 +128,26 @@ class TokenCounter:
 
     def count(self, texts: list[str | None]) -> np.ndarray:
         """The number of tokens of each whole text; a missing one has none."""
-        total, parts, owner = np.zeros(len(texts), np.int64), [], []
+        total, parts, owners, size = np.zeros(len(texts), np.int64), [], [], 0
         for i, text in enumerate(texts):
             own = [text] if text else []
             for special in self._special:
                 split = [part.split(special) for part in own]
                 total[i] += sum(len(s) - 1 for s in split)
                 own = [part for s in split for part in s if part]
-            parts += own
-            owner += [i] * len(own)
-        if not parts:
-            return total
+            for piece in (piece for part in own for piece in _pieces(part)):
+                parts.append(piece)
+                owners.append(i)
+                size += len(piece)
+                if size >= TOGETHER:
+                    np.add.at(total, owners, self._count_parts(parts))
+                    parts, owners, size = [], [], 0
+        if parts:
+            np.add.at(total, owners, self._count_parts(parts))
+        return total
+
+    def _count_parts(self, parts: list[str]) -> np.ndarray:
+        """The number of tokens of each part; none is empty or has special tokens."""
         if len(self._states) > self._max_states:
             self._reset()
         edge = EDGE.to_bytes(4, "little")
@@ -142,25 +157,41 @@ class TokenCounter:
         points = points[inside]
         widths = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
         ends = np.cumsum(widths)
-        starts = (ends - widths)[starts]
         data = np.frombuffer("".join(parts).encode(), np.uint8)
-        reset = np.zeros(len(data) + 1, bool)
-        reset[starts] = True
-        edges = np.cumsum([0, *(len(p.encode()) for p in parts)])
-        cuts = starts[np.minimum(np.searchsorted(starts, np.arange(0, len(data), CHUNK_BYTES)), len(starts) - 1)]
-        cuts = np.union1d(cuts, edges)
-        lengths = np.diff(cuts)
-        order = np.argsort(-lengths, kind="stable")
-        at, lengths = cuts[:-1][order], lengths[order]
-        states, counts = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
-        for step, n in enumerate(active.tolist()):
-            place = at[:n] + step
-            following, grown = self._advance(np.where(reset[place], 0, states[:n]), data[place])
-            states[:n] = following
-            counts[:n] += grown
-        part = np.searchsorted(edges, at, side="right") - 1
-        return total + np.bincount(np.array(owner)[part], counts, len(texts)).astype(np.int64)
+        begins = np.zeros(len(data), bool)
+        begins[(ends - widths)[starts]] = True
+        lengths = np.cumsum([len(p) for p in parts])
+        return np.add.reduceat(self._tokens_by_byte(data, begins), np.append(0, ends[lengths[:-1] - 1]), dtype=np.int64)
+
+    def _tokens_by_byte(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """By how many tokens the encoding grows with each byte; words start where `begins`."""
+        path, grown = np.full(len(data), -1, np.int32), np.zeros(len(data), np.int8)
+        cuts = np.arange(0, len(data), CHUNK_BYTES)
+        before, chunks = np.zeros(len(cuts), np.int32), np.arange(len(cuts))
+        while len(chunks):
+            place, states = cuts[chunks], before[chunks]
+            stop = np.minimum(place + CHUNK_BYTES, len(data))
+            while len(place):
+                states, more = self._advance(np.where(begins[place], 0, states), data[place])
+                unmet = path[place] != states
+                path[place], grown[place] = states, more
+                place += 1
+                unmet &= place < stop
+                if not unmet.all():
+                    place, stop, states = place[unmet], stop[unmet], states[unmet]
+            left = path[cuts[1:] - 1]
+            chunks = 1 + np.flatnonzero((left != before[1:]) & ~begins[cuts[1:]])
+            before[1:] = left
+        return grown
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """The text, cut between two words wherever a piece would be much longer than `TOGETHER`."""
+    start = 0
+    while len(text) - start > TOGETHER and (found := BETWEEN_WORDS.search(text, start + TOGETHER)):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
 
 
 @lru_cache(maxsize=1)

@@ -37,6 +37,18 @@ def test_token_ids_equal_the_library(name):
     assert TokenIds(definition, keep=50).of(texts) == expected
 
 
+def test_long_words_are_counted_across_chunks(monkeypatch):
+    # Made up for the test: words longer than many chunks, which chunks have to hand on to each other.
+    definition = tokenizer_definition(BYTE_BPE)
+    draw = random.Random(3)
+    texts = ["".join(draw.choice("etaoinshrdlu") for _ in range(4000)), "a" * 3000, "ab" * 2000, " " * 2000, "=-" * 1500, "é漢" * 1000,
+             "the cat's " * 500 + "<|endoftext|>" + "x" * 700]
+    expected = [len(Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids) for t in texts]
+    for together in (token_counts.TOGETHER, 700):
+        monkeypatch.setattr(token_counts, "TOGETHER", together)
+        assert token_counts.TokenCounter(definition, max_states=5000).count([*texts, None]).tolist() == [*expected, 0]
+
+
 def test_token_counts_equal_the_library(docs, empty):
     definition = tokenizer_definition(BYTE_BPE)
     whole = Tokenizer.from_str(definition)
