@@ -146,9 +146,10 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def quality_report(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """Each document's statistics, `base_failed`, `kept` and `distance`."""
-    judged = outliers(stored(text_statistics(docs, keep=[id_column, "lang", "source"]), "statistics"), **options)
+def quality_report(docs: DataFrame, id_column: str = "doc_id", lang_column: str = "lang", source_column: str = "source", **options) -> DataFrame:
+    """Each document's statistics, `base_failed`, `kept` and `distance`; `options` are those of `outliers`."""
+    statistics = stored(text_statistics(docs, keep=[id_column, lang_column, source_column]), "statistics")
+    judged = outliers(statistics, lang_column, source_column, **options)
     return judged.select(id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed().alias("base_failed"), (~base_failed() & ~F.col("outlier")).alias("kept"), "distance")
 

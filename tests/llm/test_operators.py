@@ -135,6 +135,13 @@ def test_quality_statistics_match_brute_force(docs):
     assert sorted((tuple(r) for r in found), key=str) == sorted(((i, *count(t)) for i, t, *_ in TEXTS), key=str)
 
 
+def test_quality_report_takes_other_column_names(docs):
+    renamed = docs.withColumnsRenamed({"lang": "language", "source": "site"})
+    found = quality.quality_report(renamed, lang_column="language", source_column="site", least_documents=3)
+    assert sorted(map(str, found.select("doc_id", "kept").collect())) == sorted(
+        map(str, quality.quality_report(docs, least_documents=3).select("doc_id", "kept").collect()))
+
+
 def test_quality_rules_reject_only_outliers(spark, empty):
     draw = random.Random(3)
     text = lambda mark: " ".join("".join(draw.choice("abcdefg") for _ in range(draw.randint(2, 8))) + mark for _ in range(120))
