@@ -161,4 +161,6 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     whole = text_statistics(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text", "lang", "source"),
                             keep=["document", "lang", "source"])
     judged = outliers(whole, fit_on=basis, **options)
-    return judged.filter(~base_failed() & ~F.col("outlier")).select("document.*")
+    # One condition that needs the distance stays above the joins. One on the counts alone would move below them, into
+    # `text_statistics`, whose nested expressions it would repeat many times over.
+    return judged.filter(F.greatest(base_failed().cast("int"), F.col("outlier").cast("int")) == 0).select("document.*")

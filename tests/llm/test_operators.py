@@ -151,6 +151,15 @@ def test_quality_rules_reject_only_outliers(spark, empty):
     assert quality.drop_low_quality(empty).count() == 0
 
 
+def test_quality_rules_run_on_stored_documents(spark, docs, tmp_path):
+    path = str(tmp_path / "documents")
+    docs.filter("doc_id is not null").write.parquet(path)
+    stored = spark.read.parquet(path)
+    report = quality.quality_report(stored, least_documents=3).filter("kept").select("doc_id").collect()
+    left = quality.drop_low_quality(stored, least_documents=3)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(r.doc_id for r in report)
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     definition = tokenizer_definition(WORD_BPE)
     token_files.write_token_files(docs, str(tmp_path / "a"), definition, end_id=1)
