@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -237,3 +238,15 @@ def test_ranks_are_exact_where_all_scores_are_equal(spark):
     assert len(ranges) > 5 and max(r["count"] for r in ranges) < 1500
     ranked = ranking.running_total(rows, ["score", "key"], "one", out="rank", rows_per_part=600)
     assert ranked.filter("rank = key + 1").count() == 5000
+
+
+def test_targeting_area_follows_ties_across_ranges_and_batches(spark):
+    df = spark.range(45_000).select(F.col("id").alias("unit_id"), (F.col("id") % 1000 % 7).cast("double").alias("tau"), F.lit(0.5).alias("e"),
+                                    F.lit(0.0).alias("m"), (F.col("id") % 2).cast("int").alias("variant"), (F.col("id") % 11).cast("double").alias("reporting_gtv_l28"))
+    ids = np.arange(45_000)
+    tau, w, y = ids % 1000 % 7, ids % 2, ids % 11
+    score = tau + (w - 0.5) / 0.25 * (y - (w - 0.5) * tau)
+    ordered = np.concatenate([np.full((tau == t).sum(), score[tau == t].mean()) for t in range(6, -1, -1)])
+    expected = (np.cumsum(ordered) / (ids + 1) - score.mean()).mean()
+    found = effects.autoc(df, n_boot=3).first()
+    assert found.n == 45_000 and found.autoc == pytest.approx(expected, rel=1e-6) and found.std_err > 0
