@@ -63,6 +63,18 @@ def test_larger_tables_shape_each_tree_with_as_many_units(units):
     assert sum(t.leaf[0].sum() for t in small.trees) < 5 * 45
 
 
+@pytest.mark.parametrize("causal", [False, True])
+def test_few_trees_are_held_at_a_time(units, monkeypatch, causal):
+    fit = ((lambda: forest.fit_causal_forest(units, "y", "w", "none", "none", settings=SETTINGS)) if causal
+           else (lambda: forest.fit_regression_forest(units, "y", settings=SETTINGS, trend=True)))
+    whole = fit()
+    monkeypatch.setattr(forest, "HELD_NODES", 600)
+    parted = fit()
+    assert len(whole.parts) == 1 and len(parted.parts) > 2 and len(list(parted.trees)) == SETTINGS.n_trees
+    one, other = ({r.unit_id: r.prediction for r in forest.predict_oob(f, units).collect()} for f in (whole, parted))
+    assert len(one) == 400 and one == pytest.approx(other, rel=1e-9)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_study_finds_who_gains_more(spark, size):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
