@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -360,6 +361,43 @@ def test_sampled_pieces_are_distinct_and_decode(docs, empty):
     assert piece_sampling.sample_pieces(empty, model, ["doc_id"]).count() == 0
 
 
+def test_words_of_long_texts_are_drawn_by_their_probabilities():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        lattice = piece_sampling.PieceLattice(file.read())
+    weight = {tuple(ids): w for i in range(50) for ids, w, _ in lattice.sample("hello", 9, str(i))}
+    found = lattice.sample(" ".join(["hello"] * 4000), 4, "k")
+    assert len({tuple(ids) for ids, *_ in found}) == 4
+    spaced = [lattice.processor.id_to_piece(i).startswith("▁") for i in range(lattice.size)]
+    for ids, total, _ in found:
+        starts = [i for i, piece in enumerate(ids) if spaced[piece]] + [len(ids)]
+        words = Counter(tuple(ids[a:b]) for a, b in zip(starts, starts[1:], strict=False))
+        assert words.total() == 4000 and all(abs(words[ids] / 4000 - math.exp(w)) < 0.04 for ids, w in weight.items())
+        assert math.isclose(total, sum(n * weight[ids] for ids, n in words.items() if ids in weight), rel_tol=0.05)
+
+
+def test_samples_of_texts_with_few_segmentations_are_distinct():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        lattice = piece_sampling.PieceLattice(file.read())
+    texts = [" ".join(["hello"] * n) for n in range(1, 60)]
+    together = lattice.samples(texts, 4, list(map(str, range(59))))
+    for i, text in enumerate(texts):
+        found = [(ids.tolist(), *rest) for ids, *rest in together[i]]
+        assert len({tuple(ids) for ids, *_ in found}) == 4 and all(lattice.processor.decode(ids) == text for ids, *_ in found)
+        alone = lattice.sample(text, 4, str(i))
+        assert [ids for ids, *_ in alone] == [ids for ids, *_ in found] and np.allclose([r[1:] for r in alone], [r[1:] for r in found])
+
+
+def test_segmenting_takes_little_time_a_character():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        lattice = piece_sampling.PieceLattice(file.read())
+    draw = random.Random(1)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9))) for _ in range(5000)]
+    texts = [" ".join(draw.choices(words, k=500)) for _ in range(300)]
+    start = time.process_time()
+    lattice.samples(texts, 4, texts)
+    assert time.process_time() - start < 3e-6 * sum(map(len, texts))
+
+
 def test_each_document_is_segmented(spark, sf0001):
     found = jobs.run_piece_sampling(spark, sf0001).filter("size(ids) > 0").select("doc_id").distinct()
     texts = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).filter("text != ''")
