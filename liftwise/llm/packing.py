@@ -134,8 +134,8 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, i
         tokenizer = token_ids(definition)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = tokenizer.of([text])[0] + end
+            for doc_id, ids in tokenizer.of_rows(batch):
+                ids += end
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]

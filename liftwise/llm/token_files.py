@@ -131,8 +131,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         tokenizer, shard, start = token_ids(definition), TaskContext.get().partitionId(), 0
         doc_ids, held, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = tokenizer.of([text])[0] + end
+            for doc_id, ids in tokenizer.of_rows(batch):
+                ids += end
                 doc_ids.append(doc_id)
                 held.append(ids)
                 size += len(ids) // 4

@@ -361,6 +361,16 @@ def test_sampled_pieces_are_distinct_and_decode(docs, empty):
     assert piece_sampling.sample_pieces(empty, model, ["doc_id"]).count() == 0
 
 
+def test_new_pieces_of_many_texts_are_encoded_together(monkeypatch):
+    tokens, library, calls = TokenIds(tokenizer_definition(WORD_BPE)), Tokenizer.from_str(tokenizer_definition(WORD_BPE)), []
+    learn = tokens._learn
+    monkeypatch.setattr(tokens, "_learn", lambda pieces: (calls.append(len(pieces)), learn(pieces)))
+    texts = [None, *random_texts(300), "a" * 50]
+    found = tokens.of(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(calls) == 1
+
+
 def test_words_of_long_texts_are_drawn_by_their_probabilities():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         lattice = piece_sampling.PieceLattice(file.read())
