@@ -75,6 +75,21 @@ def test_few_trees_are_held_at_a_time(units, monkeypatch, causal):
     assert len(one) == 400 and one == pytest.approx(other, rel=1e-9)
 
 
+def test_no_trees_stay_in_the_driver(spark, units, monkeypatch):
+    shared, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda *args: shared.append(broadcast(*args)) or shared[-1])
+    fitted = forest.fit_regression_forest(units, "y", settings=SETTINGS)
+    assert forest.predict_oob(fitted, units).count() == 400
+    assert len(shared) == 2 and not any(os.path.exists(trees._path) for trees in shared)
+
+
+def test_a_table_without_units_has_no_predictions(units):
+    none = units.filter("y is null")
+    fitted = forest.fit_regression_forest(none, "y", settings=SETTINGS)
+    assert forest.predict_oob(fitted, none).count() == 0
+    assert forest.predict_oob(fitted, units).filter("prediction is null").count() == 400
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_study_finds_who_gains_more(spark, size):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
