@@ -55,6 +55,21 @@ def test_first_split_is_the_best_one_under_the_penalties(units, l1, l2):
     assert units.select(boosting.predicted([whole])[0].alias("p")).distinct().count() == 1
 
 
+def test_only_the_lesser_node_of_a_pair_is_summed_up():
+    draw = np.random.default_rng(5)
+    bins, g, h = draw.integers(0, 8, (500, 3)), draw.integers(-9, 9, 500) / 8.0, np.ones(500)
+    g += (bins[:, 1] > 5) * 4.0
+    tree, columns, rows = boosting._Tree(PLAIN, 3, 1, 500), np.ascontiguousarray(bins.T), np.arange(500)
+    tree.split(tree.summed(columns, rows, [g, h], 8), bins)
+    second = tree.summed(columns, rows, [g, h], 8)
+    assert second.shape == (2, 1, 3, 8) and 0 < second[1, 0, 0].sum() < 250
+    tree.split(second, bins)
+    for node in range(2):
+        inside = rows[tree.node // 2 == node]
+        for j in range(3):
+            assert tree.level[0, node, j].tolist() == np.bincount(bins[inside, j], g[inside], 8).tolist()
+
+
 def test_fit_does_not_depend_on_order_partitions_or_tasks(units, monkeypatch):
     settings = BoostSettings(n_rounds=6)
     halves = [(~F.col("is_test"), F.col("is_test"))]
