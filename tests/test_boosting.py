@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -80,6 +81,19 @@ def test_fit_does_not_depend_on_order_partitions_or_tasks(units, monkeypatch):
     assert np.array(one.history) == pytest.approx(np.array(many.history))
 
 
+def test_many_rounds_over_cached_parts_take_no_waiting_and_give_the_same_models(units, monkeypatch):
+    halves, models = [(~F.col("is_test"), F.col("is_test")), every()], [(0, BoostSettings(n_rounds=12)), (1, BoostSettings(n_rounds=11, max_depth=5))]
+    whole = fit_boosted(units, halves, models, None)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(boosting, "ROWS_PER_PART", 400)
+    start = time.monotonic()
+    parts = fit_boosted(units, halves, models, None)
+    # 60 steps that wait for each other by a second would take a minute.
+    assert time.monotonic() - start < 30
+    for a, b in zip(whole, parts, strict=True):
+        assert (a.feature == b.feature).all() and (a.bin == b.bin).all() and (a.value == b.value).all()
+
+
 def test_weights_count_as_repeated_rows_and_models_do_not_mix(units):
     settings = BoostSettings(n_rounds=3, row_sample=1.0)
     weight = F.col("unit_id") % 3
